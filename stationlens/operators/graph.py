@@ -3,8 +3,8 @@ algorithms over them: degree, PageRank and value diffusion.
 
 Vertices are the distinct registered station ids, compared exactly. Iterations are DataFrame
 joins and grouped sums, one linear chain per round (each round reads the previous round once),
-with the lineage cut by a reliable checkpoint every few rounds so plans stay small and a lost
-executor recomputes at most a few rounds.
+with the state written to the shared checkpoint folder every few rounds, which cuts the lineage
+so plans stay small and a lost executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlens.session import checkpoint_root
+from stationlens.session import fresh_work_dir, materialize
 
 EDGE_COLUMNS = ["src_station_id", "dst_station_id", "distance_m", "line_id"]
 
@@ -65,12 +65,6 @@ def degree(valid: DataFrame) -> DataFrame:
     return ends.groupBy("station_id").agg(F.count(F.lit(1)).cast("double").alias("degree"))
 
 
-def _maybe_checkpoint(df: DataFrame, round_no: int, interval: int, last: bool) -> DataFrame:
-    if interval and (round_no % interval == 0 or last):
-        return df.checkpoint(eager=True)
-    return df
-
-
 def pagerank(
     verts: DataFrame,
     valid: DataFrame,
@@ -85,10 +79,11 @@ def pagerank(
     ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))`` over edge rows u->v, starting from
     ``reset`` everywhere; rank held by vertices without out-edges is not passed on. With
     ``num_iter`` exactly that many rounds run; otherwise rounds run until no rank moved by more
-    than ``tol`` in the last round (checked at each checkpoint). Repeated edge rows count again
+    than ``tol`` in the last round (checked whenever the ranks are written, every
+    ``checkpoint_interval`` rounds). Repeated edge rows count again
     and edge distances play no part.
     """
-    checkpoint_root(verts.sparkSession)
+    work = fresh_work_dir(verts.sparkSession, "pagerank")
     out_links = (
         valid.groupBy("src_station_id")
         .agg(F.count(F.lit(1)).alias("_outdeg"))
@@ -103,9 +98,12 @@ def pagerank(
     ids = verts.select("station_id")
     # Every vertex also sends itself a zero-weight row carrying its current rank, so each round
     # reads the previous ranks once and yields every vertex, with or without in-edges.
-    links = out_links.unionByName(
-        ids.select("station_id", F.col("station_id").alias("_to"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self"))
-    ).checkpoint(eager=True)
+    links = materialize(
+        out_links.unionByName(
+            ids.select("station_id", F.col("station_id").alias("_to"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self"))
+        ),
+        f"{work}/links",
+    )
     ranks = ids.withColumn("rank", F.lit(reset))
     rounds = num_iter if num_iter is not None else max_iter
     for i in range(1, rounds + 1):
@@ -122,11 +120,11 @@ def pagerank(
             (F.lit(reset) + F.lit(1.0 - reset) * F.col("_s")).alias("rank"),
             "_prev",
         ).withColumn("_delta", F.abs(F.col("rank") - F.col("_prev")))
-        last = i == rounds
-        step = _maybe_checkpoint(step, i, checkpoint_interval, last)
+        written = i == rounds or (checkpoint_interval and i % checkpoint_interval == 0)
+        if written:
+            step = materialize(step, f"{work}/ranks-{i}")
         ranks = step.select("station_id", "rank")
-        checked = checkpoint_interval and (i % checkpoint_interval == 0)
-        if num_iter is None and tol is not None and checked:
+        if written and num_iter is None and tol is not None:
             worst = step.agg(F.max("_delta")).first()[0]
             if worst is None or worst < tol:
                 break
@@ -173,8 +171,7 @@ def diffusion(
     vertex without messages keeps its value. ``initial_decay`` multiplies the seeds by ``alpha``
     first, the damping of a message-passing run that applies an initial empty message.
     """
-    if checkpoint_interval:
-        checkpoint_root(seeds.sparkSession)
+    work = fresh_work_dir(seeds.sparkSession, "diffusion") if checkpoint_interval else None
     # Each edge row sends a message both ways; every vertex also sends itself its own value, so a
     # round reads the previous values once and yields every vertex.
     pairs = (
@@ -207,7 +204,7 @@ def diffusion(
             .alias("x"),
         )
         if checkpoint_interval and i % checkpoint_interval == 0 and i < rounds:
-            x = x.checkpoint(eager=True)
+            x = materialize(x, f"{work}/values-{i}")
     return x.select("station_id", F.col("x").alias("pi_after")).orderBy(
         F.desc("pi_after"), F.asc("station_id")
     )

@@ -1,9 +1,9 @@
 """Where jobs keep intermediate data: the cluster's shared checkpoint folder.
 
-Iterative jobs cut lineage with ``DataFrame.checkpoint()`` and file-based jobs (reports, stream
-landing, stream checkpoints) write below the folder named by ``spark.checkpoint.dir``. That
-setting is read from the session. Only a local-mode session without it gets a fresh folder of its
-own, since a local folder is shared by all of its executor threads.
+Iterative jobs cut lineage by writing their state below the folder named by
+``spark.checkpoint.dir``, and file-based jobs (reports, stream landing, stream checkpoints) write
+there too. That setting is read from the session. Only a local-mode session without it gets a
+fresh folder of its own, since a local folder is shared by all of its executor threads.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -39,3 +39,13 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a folder this run owns) and read it back.
+
+    Cuts the lineage like a reliable checkpoint, in one job, and the result carries exact size
+    statistics for join planning.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -131,3 +131,9 @@ def compare_with_sql(spark):
         assert_same_rows(df.collect(), expected, ordered=ordered, skip=skip)
 
     return run
+
+
+@pytest.fixture(scope="session")
+def sf_odd() -> str:
+    """Small tables with extra NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

@@ -71,3 +71,17 @@ def test_station_stats_percentile_bound(spark, sf_small, compare_with_sql):
         ranks = [i + 1 for i, x in enumerate(xs) if x == r["pm25_p95"]]
         assert ranks, "percentile must be one of the station's values"
         assert min(abs(k - target) for k in ranks) <= n / 10000 + 1
+
+
+ODD = [
+    ("clean_readings", batch_sql.CLEAN_READINGS_SQL),
+    ("cleaning_summary", batch_sql.CLEANING_SUMMARY_SQL),
+    ("enriched_readings", batch_sql.ENRICHED_READINGS_SQL),
+    ("latest_snapshot", batch_sql.LATEST_SNAPSHOT_SQL),
+    ("batch_window_scores", batch_sql.BATCH_WINDOW_SCORES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", ODD, ids=[n for n, _ in ODD])
+def test_odd_tables_match_sql(spark, sf_odd, compare_with_sql, name, sql):
+    compare_with_sql(getattr(batch, name)(spark, sf_odd), sf_odd, sql)

@@ -178,3 +178,19 @@ def test_hand_made_replay(spark, scratch):
     assert index == [("a", 0, 0.0), ("a", 0, 0.5), ("a", 4, 0.0), ("a", 4, 0.5), ("b", 1, 0.0)]
     assert all(r["z_pm25"] in (-1.0, 0.0, 1.0) for r in rows)
     assert spark.read.parquet(folders.alerts).count() == 0
+
+
+def test_window_with_an_outlier_raises_an_alert(spark, scratch):
+    """Ten readings of 10 and one of 120 in one hour: only the last is flagged (z = 3.162278)."""
+    first = [("s", f"2024-01-01 00:{m:02d}:00", 10.0) for m in range(0, 50, 5)] + [("s", "2024-01-01 00:55:00", 120.0)]
+    closer = [("s", "2024-01-01 04:00:00", 10.0)]
+    landing = f"{scratch}/landing"
+    _write_files(spark, landing, [first, closer])
+    folders = job_mod.JobFolders(f"{scratch}/job")
+    job_mod.run_scoring_job(spark, landing, folders, partitions=1, timeout_s=600)
+    rows = spark.read.parquet(folders.scored).collect()
+    z = sorted(round(r["z_pm25"], 6) for r in rows)
+    assert z == [-0.316228] * 10 + [3.162278]
+    got = spark.read.parquet(folders.alerts).collect()
+    assert [(r["station_id"], r["pm25"]) for r in got] == [("s", 120.0)]
+    assert round(got[0]["z_pm25"], 6) == 3.162278
