@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from stationlens.operators import forecast, graph
 from stationlens.plans.batch import load_clean, station_broadcast_ok
 from stationlens.operators import scoring
-from stationlens.session import fresh_work_dir
+from stationlens.session import fresh_work_dir, materialize
 from stationlens.sources.reports import read_report, write_report
 from stationlens.sources.tables import read_measurements, read_stations
 
@@ -32,10 +32,18 @@ MODEL_NAMES = {"rf": "RandomForest", "gbt": "GBT"}
 
 
 def load_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasting examples over the enriched readings.
+
+    The enriched readings are written once to the checkpoint folder: the examples read them three
+    times (rows, per-station spans, bucket edges) and model fitting runs many jobs over them, so
+    this replaces repeated cleaning and scoring with one write and pruned reads.
+    """
     raw = read_measurements(spark, data_dir)
     small = station_broadcast_ok(raw)
     clean, _ = load_clean(spark, data_dir)
-    enriched = scoring.enrich_readings(clean, broadcast_stats=small)
+    enriched = materialize(
+        scoring.enrich_readings(clean, broadcast_stats=small), f"{fresh_work_dir(spark, 'enriched')}/readings"
+    )
     return forecast.supervised_frame(enriched, broadcast_stats=small)
 
 
