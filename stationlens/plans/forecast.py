@@ -3,6 +3,7 @@ metrics and the train-and-evaluate job that writes metrics and predictions."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,13 +80,16 @@ def ml_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature arrays of all forecasting examples, encoding fitted on all of them."""
-    feats = forecast.ml_features(load_supervised(spark, data_dir)).cache()
+    feats = forecast.ml_features(load_supervised(spark, data_dir))
     return forecast.assemble_features(feats, feats)
 
 
 def _predictions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    split = load_split(spark, data_dir).cache()
-    model = forecast.fit_forecaster(split.where(F.col("split") == "train"), kind)
+    split = load_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = forecast.fit_forecaster(split.where(F.col("split") == "train"), kind)
+    finally:
+        split.unpersist()
     return forecast.predict(model, split.where(F.col("split") == "test"))
 
 
@@ -129,5 +133,8 @@ def train_and_evaluate(split: DataFrame, out_dir: str) -> DataFrame:
 
 def forecast_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate both forecasters on one split; metrics and predictions are written."""
-    split = load_split(spark, data_dir).cache()
-    return train_and_evaluate(split, fresh_work_dir(spark, "forecast"))
+    split = load_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return train_and_evaluate(split, fresh_work_dir(spark, "forecast"))
+    finally:
+        split.unpersist()
