@@ -96,11 +96,22 @@ def clean_readings(
     return fill_defaults(drop_incomplete(deduped)).select(*order_by, *CLEAN_COLUMNS[1:])
 
 
-def cleaning_summary(df: DataFrame, order_by: Sequence[str] = ("ingest_seq",)) -> DataFrame:
-    """One row accounting for every raw record: duplicates, incomplete, kept, and filled values.
+# PM2.5 value that monitors report when the sensor fails.
+PM25_SENTINEL = -999.0
 
-    A single pass: every raw row is ranked within its (station_id, ts) pair, and one global
-    aggregation counts survivors, complete survivors and their missing values.
+
+def cleaning_summary(
+    df: DataFrame,
+    order_by: Sequence[str] = ("ingest_seq",),
+    by: Sequence[str] = (),
+    sentinels: bool = False,
+) -> DataFrame:
+    """Account for every raw record: duplicates, incomplete, kept, and filled values.
+
+    One row overall, or one row per ``by`` group (for example per station, to find failing
+    monitors). A single pass: every raw row is ranked within its (station_id, ts) pair, and one
+    aggregation counts survivors, complete survivors and their missing values. With
+    ``sentinels`` the kept rows carrying the sensor-failure PM2.5 value are counted too.
     """
     parsed = with_event_time(df, keep_text=True)
     ranked = parsed.withColumn(_RANK, _copy_rank(DEDUPE_KEYS, order_by))
@@ -108,18 +119,23 @@ def cleaning_summary(df: DataFrame, order_by: Sequence[str] = ("ingest_seq",)) -
     kept = survivor & is_complete()
 
     fill_counts = {f"filled_{n}": F.count_if(kept & is_missing(n)) for n in FILL_DEFAULTS}
-    agg = ranked.agg(
+    extra = [F.count_if(kept & (F.col("pm25") == F.lit(PM25_SENTINEL))).alias("sentinel_pm25")] if sentinels else []
+    grouped = ranked.groupBy(*by) if by else ranked
+    agg = grouped.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(F.col("timestamp").isNotNull() & F.col("ts").isNull()).alias("unreadable_ts"),
         F.count_if(survivor).alias("_survivors"),
         F.count_if(kept).alias("clean_rows"),
         *[c.alias(n) for n, c in fill_counts.items()],
+        *extra,
     )
     return agg.select(
+        *by,
         "raw_rows",
         "unreadable_ts",
         (F.col("raw_rows") - F.col("_survivors")).alias("duplicate_rows"),
         (F.col("_survivors") - F.col("clean_rows")).alias("incomplete_rows"),
         "clean_rows",
         *fill_counts.keys(),
+        *(["sentinel_pm25"] if sentinels else []),
     )

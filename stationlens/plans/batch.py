@@ -35,6 +35,11 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.with_event_time(raw, keep_text=True).select("ingest_seq", "timestamp", "ts")
 
 
+def read_measurements_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored measurements with the declared schema, reading time parsed to ``ts`` (text dropped)."""
+    return cleaning.with_event_time(read_measurements(spark, data_dir))
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.to_reading_layout(cleaning.with_event_time(read_measurements(spark, data_dir)))
 
@@ -64,6 +69,11 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(read_measurements(spark, data_dir))
 
 
+def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw station id: duplicates, incomplete records, kept rows, filled values and PM2.5 sentinels."""
+    return cleaning.cleaning_summary(read_measurements(spark, data_dir), by=("station_id",), sentinels=True)
+
+
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings with UTC hour, ISO day of week and month."""
     clean = cleaning.clean_readings(read_measurements(spark, data_dir))

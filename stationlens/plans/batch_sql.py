@@ -190,3 +190,30 @@ select
   (select count(*) from kept where passenger_traffic is null) as filled_passenger_traffic,
   (select count(*) from kept where is_holiday is null) as filled_is_holiday,
   (select count(*) from kept where event_level is null) as filled_event_level"""
+
+STATION_DATA_QUALITY_SQL = "with " + PARSED_CTE + """,
+ranked as (
+  select *, row_number() over (partition by station_id, ts order by ingest_seq) as copy_rank from parsed
+),
+flags as (
+  select *, copy_rank = 1 as survivor, copy_rank = 1 and """ + COMPLETE + """ as kept from ranked
+)
+select station_id,
+  count(*) as raw_rows,
+  count(*) filter (where timestamp is not null and ts is null) as unreadable_ts,
+  count(*) - count(*) filter (where survivor) as duplicate_rows,
+  count(*) filter (where survivor) - count(*) filter (where kept) as incomplete_rows,
+  count(*) filter (where kept) as clean_rows,
+  count(*) filter (where kept and (co2 is null or isnan(co2))) as filled_co2,
+  count(*) filter (where kept and (noise_db is null or isnan(noise_db))) as filled_noise_db,
+  count(*) filter (where kept and (humidity is null or isnan(humidity))) as filled_humidity,
+  count(*) filter (where kept and (temp_c is null or isnan(temp_c))) as filled_temp_c,
+  count(*) filter (where kept and passenger_traffic is null) as filled_passenger_traffic,
+  count(*) filter (where kept and is_holiday is null) as filled_is_holiday,
+  count(*) filter (where kept and event_level is null) as filled_event_level,
+  count(*) filter (where kept and pm25 = -999) as sentinel_pm25
+from flags group by station_id"""
+
+READ_MEASUREMENTS_SQL = "with " + PARSED_CTE + """
+select ingest_seq, station_id, line_id, co2, pm25, noise_db, humidity, temp_c,
+       passenger_traffic, is_holiday, event_level, ts from parsed"""

@@ -7,12 +7,14 @@ import pytest
 from stationlens.plans import batch, batch_sql
 
 EXACT = [
+    ("read_measurements_parsed", batch_sql.READ_MEASUREMENTS_SQL),
     ("parse_event_time", batch_sql.PARSE_EVENT_TIME_SQL),
     ("dedupe_readings", batch_sql.DEDUPE_READINGS_SQL),
     ("drop_incomplete", batch_sql.DROP_INCOMPLETE_SQL),
     ("fill_defaults", batch_sql.FILL_DEFAULTS_SQL),
     ("clean_readings", batch_sql.CLEAN_READINGS_SQL),
     ("cleaning_summary", batch_sql.CLEANING_SUMMARY_SQL),
+    ("station_data_quality", batch_sql.STATION_DATA_QUALITY_SQL),
     ("time_features", batch_sql.TIME_FEATURES_SQL),
     ("peak_hour_flag", batch_sql.PEAK_HOUR_FLAG_SQL),
     ("minmax_scale", batch_sql.MINMAX_SCALE_SQL),
@@ -76,6 +78,7 @@ def test_station_stats_percentile_bound(spark, sf_small, compare_with_sql):
 ODD = [
     ("clean_readings", batch_sql.CLEAN_READINGS_SQL),
     ("cleaning_summary", batch_sql.CLEANING_SUMMARY_SQL),
+    ("station_data_quality", batch_sql.STATION_DATA_QUALITY_SQL),
     ("enriched_readings", batch_sql.ENRICHED_READINGS_SQL),
     ("latest_snapshot", batch_sql.LATEST_SNAPSHOT_SQL),
     ("batch_window_scores", batch_sql.BATCH_WINDOW_SCORES_SQL),
