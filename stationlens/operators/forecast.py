@@ -66,7 +66,7 @@ def neighbour_values(
         "_lo",
         ((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.ceil(F.col("_n") / F.lit(rows_per_bucket))).alias("_width"),
     )
-    rows = lookup_join(df, spans, [key], "inner", broadcast_stats).withColumn(
+    rows = lookup_join(df, spans, [key], "inner", broadcast_stats, salt_by=(order,)).withColumn(
         "_bucket", F.floor((micros - F.col("_lo")) / F.col("_width"))
     ).drop("_lo", "_width")
 

@@ -4,9 +4,10 @@ Per-key statistics (one row per station, per line, ...) are joined back to the r
 computed from. Broadcasting them avoids shuffling the readings, but only when the number of keys
 is known to be small: the key count is estimated first with a HyperLogLog sketch over the key
 column alone (a pruned, partially aggregated scan), and the broadcast is used only when that
-estimate, with a safety margin, stays under ``max_broadcast_rows``. Beyond it the join is a plain
-shuffle join; adaptive execution then splits a hot key's partition (skew join) instead of leaving
-one task with a third of the data.
+estimate, with a safety margin, stays under ``max_broadcast_rows``. Beyond it the join is a
+salted shuffle join: every big-side row gets a salt from a hash of other columns (for example its
+time), the per-key rows are replicated once per salt value, and the join runs on (key, salt), so
+one hot key is spread over ``salt_buckets`` tasks instead of one.
 """
 
 from __future__ import annotations
@@ -33,13 +34,33 @@ def fits_broadcast(estimated_rows: int | None, max_rows: int = DEFAULT_MAX_BROAD
     return estimated_rows is not None and estimated_rows * _ESTIMATE_MARGIN <= max_rows
 
 
+# Salt values per key in the shuffle-join fallback.
+DEFAULT_SALT_BUCKETS = 32
+_SALT = "_salt"
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     broadcast_small: bool = False,
+    salt_by: Sequence[str] = (),
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
-    """Join per-key rows ``small`` onto ``big``; broadcast ``small`` only when the caller checked its size."""
-    right = F.broadcast(small) if broadcast_small else small
-    return big.join(right, list(on), how)
+    """Join per-key rows ``small`` onto ``big``.
+
+    ``small`` is broadcast when the caller checked its size. Otherwise, with ``salt_by`` columns,
+    the join is salted: ``small`` is replicated ``salt_buckets`` times and ``big`` rows are spread
+    by a hash of ``salt_by``, so a hot key does not land in a single task. Without ``salt_by`` it
+    is a plain shuffle join.
+    """
+    keys = list(on)
+    if broadcast_small:
+        return big.join(F.broadcast(small), keys, how)
+    if not salt_by or salt_buckets <= 1:
+        return big.join(small, keys, how)
+    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)))
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+    replicated = small.withColumn(_SALT, F.explode(salts))
+    return salted_big.join(replicated, keys + [_SALT], how).drop(_SALT)

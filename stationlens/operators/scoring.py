@@ -18,6 +18,11 @@ from stationlens.operators.joins import lookup_join
 from stationlens.schemas import ENRICHED_COLUMNS, INDEX_WEIGHTS, SCALED_COLUMNS, Z_THRESHOLD
 
 
+def _salt_columns(df: DataFrame, key: str) -> tuple[str, ...]:
+    # Rows of one station differ in their time, which spreads a hot station in a salted join.
+    return ("ts",) if "ts" in df.columns and key != "ts" else ()
+
+
 def station_scale_stats(df: DataFrame, key: str = "station_id") -> DataFrame:
     """Minimum and maximum of each scaled column per station."""
     aggs = []
@@ -32,7 +37,7 @@ def minmax_scale(df: DataFrame, key: str = "station_id", broadcast_stats: bool =
     A scaled value is 0.0 when the station's maximum equals its minimum.
     """
     stats = station_scale_stats(df, key)
-    joined = lookup_join(df, stats, [key], "inner", broadcast_stats)
+    joined = lookup_join(df, stats, [key], "inner", broadcast_stats, salt_by=_salt_columns(df, key))
     scaled = {}
     for c, out in SCALED_COLUMNS.items():
         lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
@@ -66,7 +71,7 @@ def zscores(
     for c in columns:
         aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
     stats = df.groupBy(key).agg(*aggs)
-    joined = lookup_join(df, stats, [key], "inner", broadcast_stats)
+    joined = lookup_join(df, stats, [key], "inner", broadcast_stats, salt_by=_salt_columns(df, key))
     z = {
         out: (F.col(c) - F.col(f"_mean_{c}")) / safe_divisor(F.col(f"_sd_{c}"))
         for c, out in columns.items()

@@ -88,3 +88,19 @@ ODD = [
 @pytest.mark.parametrize("name,sql", ODD, ids=[n for n, _ in ODD])
 def test_odd_tables_match_sql(spark, sf_odd, compare_with_sql, name, sql):
     compare_with_sql(getattr(batch, name)(spark, sf_odd), sf_odd, sql)
+
+
+def test_salted_statistics_join_matches_broadcast(spark, sf_small):
+    """Without a broadcast the per-station statistics join is salted; the scores are the same."""
+    from stationlens.operators import cleaning, scoring
+    from stationlens.sources.tables import read_measurements
+
+    clean = cleaning.clean_readings(read_measurements(spark, sf_small))
+    cols = ["station_id", "ts", "pollution_index", "z_pm25", "z_pi", "is_anomaly"]
+    salted = scoring.enrich_readings(clean, broadcast_stats=False).select(*cols)
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    broadcast = scoring.enrich_readings(clean, broadcast_stats=True).select(*cols)
+    from conftest import assert_same_rows
+
+    assert_same_rows(salted.collect(), broadcast.collect())
