@@ -2,43 +2,59 @@
 
 Iterative jobs cut lineage by writing their state below the folder named by
 ``spark.checkpoint.dir``, and file-based jobs (reports, stream landing, stream checkpoints) write
-there too. That setting is read from the session. Only a local-mode session without it gets a
-fresh folder of its own, since a local folder is shared by all of its executor threads.
+there too. Every folder that a job makes is removed when the session ends, or earlier with
+``remove_work_dir`` once nothing reads it any more.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+_made: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one up for a local session that has none."""
+    """The session's checkpoint folder, which must be one that all executors share."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stationlens-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        f"{_CONF_KEY} is not set: point it at a folder shared by all executors before running jobs "
-        "that checkpoint or stage files"
-    )
+    if not configured:
+        raise RuntimeError(f"{_CONF_KEY} is not set: point it at a folder shared by all executors")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path below the checkpoint root for one run of one job."""
+    """A new, unused folder path below the checkpoint root for one run of one job.
+
+    The folder goes when the session ends, since lazy results may read it until then.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    fs, hadoop_path = _file_system(spark, path)
+    fs.mkdirs(hadoop_path)
+    fs.deleteOnExit(hadoop_path)
+    _made.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``fresh_work_dir`` made in this process, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this process")
+    fs, hadoop_path = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+    _made.discard(path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -48,4 +64,4 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     statistics for join planning.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
