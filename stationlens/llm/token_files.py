@@ -60,7 +60,7 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
 
 
 def encoded_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids``, the little-endian 32-bit ids of each text with the end id."""
+    """``id_col``, ``n_ids`` and ``packed``, the compressed ids of each text with the end id."""
     source = docs.select(id_col, F.col(text_col).alias("_text"))
 
     def run(batches):
@@ -68,22 +68,30 @@ def encoded_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         for batch in batches:
             for block in blocks(batch.column(1)):
                 ids, offsets = encoder.encode(block)
+                packed = [_pack(ids[a:b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), _binary(ids.astype("<u4"), offsets * 4)], names=[id_col, "ids"]
+                    [batch.column(0).slice(block.first, block.rows), pa.array(np.diff(offsets)), pa.array(packed, pa.binary())], names=[id_col, "n_ids", "packed"]
                 )
 
-    return source.mapInArrow(run, f"`{id_col}` {dict(source.dtypes)[id_col]}, ids binary")
+    return source.mapInArrow(run, f"`{id_col}` {dict(source.dtypes)[id_col]}, n_ids long, packed binary")
 
 
-def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())])
+def _pack(ids: np.ndarray) -> bytes:
+    """The four bytes of all ids one after another, so that the mostly empty upper ones cost nothing."""
+    planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
+
 
+def _unpack(sizes: pa.Array, packed: pa.Array) -> list[np.ndarray]:
+    codec, found = pa.Codec("zstd"), []
+    for n, data in zip(sizes.to_pylist(), packed.to_pylist()):
+        planes = np.frombuffer(codec.decompress(data, 4 * n), np.uint8).reshape(4, n)
+        found.append(np.ascontiguousarray(planes.T).view("<u4").ravel())
+    return found
 
-def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a binary column and the offsets of its rows in them."""
-    column = column.cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view("<u4"), (offsets - offsets[0]) // 4
+
+def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())])
 
 
 def frequency_ranks(encoded: DataFrame) -> np.ndarray:
@@ -93,13 +101,13 @@ def frequency_ranks(encoded: DataFrame) -> np.ndarray:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             if batch.num_rows:
-                own = np.bincount(_joined(batch.column(0))[0])
+                own = np.bincount(np.concatenate(_unpack(*batch.columns)))
                 counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
                 counts[: len(own)] += own
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
-    totals = encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    totals = encoded.select("n_ids", "packed").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     return totals.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.uint32)
 
 
@@ -132,7 +140,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_dir: str, work_d
             if not batch.num_rows:
                 continue
             out = out or files.open_output_stream(name)
-            flat, offsets = _joined(batch.column(1))
+            own = _unpack(batch.column(1), batch.column(2))
+            flat, offsets = np.concatenate(own), np.concatenate(([0], np.cumsum([len(x) for x in own])))
             lo = 0
             while lo < batch.num_rows:
                 hi = max(int(np.searchsorted(offsets, offsets[lo] + BLOCK_IDS, side="right")) - 1, lo + 1)
