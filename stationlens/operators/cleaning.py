@@ -109,22 +109,27 @@ def cleaning_summary(
     """Account for every raw record: duplicates, incomplete, kept, and filled values.
 
     One row overall, or one row per ``by`` group (for example per station, to find failing
-    monitors). A single pass: every raw row is ranked within its (station_id, ts) pair, and one
-    aggregation counts survivors, complete survivors and their missing values. With
-    ``sentinels`` the kept rows carrying the sensor-failure PM2.5 value are counted too.
+    monitors). The first record of each (station_id, ts) pair is found by a grouped minimum, which
+    is combined before the shuffle, so the many records without a readable time do not meet in one
+    task. With ``sentinels`` the kept rows carrying the sensor-failure PM2.5 value are counted too.
     """
     parsed = with_event_time(df, keep_text=True)
-    ranked = parsed.withColumn(_RANK, _copy_rank(DEDUPE_KEYS, order_by))
-    survivor = F.col(_RANK) == 1
-    kept = survivor & is_complete()
+    keys = list(dict.fromkeys([*DEDUPE_KEYS, *by]))
+    order = F.struct(*order_by)
+    pairs = parsed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("timestamp").isNotNull() & F.col("ts").isNull()).alias("_unreadable"),
+        F.min_by(F.struct(*VALUE_COLUMNS), order).alias("_first"),
+    ).select(*keys, "_rows", "_unreadable", "_first.*")
+    kept = is_complete()
 
     fill_counts = {f"filled_{n}": F.count_if(kept & is_missing(n)) for n in FILL_DEFAULTS}
     extra = [F.count_if(kept & (F.col("pm25") == F.lit(PM25_SENTINEL))).alias("sentinel_pm25")] if sentinels else []
-    grouped = ranked.groupBy(*by) if by else ranked
+    grouped = pairs.groupBy(*by) if by else pairs
     agg = grouped.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("timestamp").isNotNull() & F.col("ts").isNull()).alias("unreadable_ts"),
-        F.count_if(survivor).alias("_survivors"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum("_unreadable"), F.lit(0)).alias("unreadable_ts"),
+        F.count(F.lit(1)).alias("_survivors"),
         F.count_if(kept).alias("clean_rows"),
         *[c.alias(n) for n, c in fill_counts.items()],
         *extra,

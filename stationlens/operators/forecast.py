@@ -11,8 +11,10 @@ The result equals a per-station ordered window, however large one station is.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.joins import lookup_join
 from stationlens.schemas import FORECAST_FEATURES
+from stationlens.session import fresh_work_dir, materialize
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 SEED = 42
@@ -140,12 +143,26 @@ def ml_split(features: DataFrame, test_fraction: float = TEST_FRACTION, seed: in
 def station_index(rows: DataFrame) -> DataFrame:
     """Stations numbered by descending frequency, ties by id: ``station_id, n, station_idx``.
 
-    The table has one row per station (the width of the one-hot encoding), ranked in one ordered
-    pass.
+    The stations are sorted across partitions; each partition numbers its own rows, and the sizes of
+    the partitions before it are added.
     """
+    order = [F.desc("n"), F.asc("station_id")]
     counts = rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("station_id")))
-    return counts.select("station_id", "n", (rank - F.lit(1)).cast("double").alias("station_idx"))
+    ordered = counts.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row")
+    )
+    ordered = materialize(ordered, f"{fresh_work_dir(rows.sparkSession, 'station-index')}/ordered")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = ordered.join(F.broadcast(offsets), "_part")  # one row for each partition
+    return numbered.select("station_id", "n", (F.col("_offset") + F.col("_row")).cast("double").alias("station_idx"))
+
+
+def with_station_index(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` with ``station_idx``; a station that ``index`` lacks gets the number after the last."""
+    unseen = F.lit(float(index.count()))
+    return rows.join(index.select("station_id", "station_idx"), "station_id", "left").withColumn("station_idx", F.coalesce("station_idx", unseen))
 
 
 def one_hot_positions(verts: DataFrame, index: DataFrame) -> DataFrame:
@@ -160,40 +177,47 @@ def one_hot_positions(verts: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def encoding_stages(feature_cols: list[str] = FORECAST_FEATURES) -> list:
-    """Station index (unseen ids kept as the last index), one-hot without the last slot, assembly."""
-    indexer = StringIndexer(
-        inputCol="station_id", outputCol="station_idx", handleInvalid="keep",
-        stringOrderType="frequencyDesc",
-    )
-    encoder = OneHotEncoder(inputCol="station_idx", outputCol="station_ohe", dropLast=True)
+    """One-hot encoding of ``station_idx`` (all zeros for stations not seen in fitting), and assembly."""
+    encoder = OneHotEncoder(inputCol="station_idx", outputCol="station_ohe", handleInvalid="keep", dropLast=True)
     assembler = VectorAssembler(inputCols=list(feature_cols) + ["station_ohe"], outputCol="features")
-    return [indexer, encoder, assembler]
+    return [encoder, assembler]
+
+
+@dataclass(frozen=True)
+class FittedStages:
+    """A fitted pipeline with the station numbers it was fitted on."""
+
+    index: DataFrame
+    model: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(with_station_index(rows, self.index))
+
+
+def fit_stages(stages: list, rows: DataFrame) -> FittedStages:
+    index = station_index(rows)
+    return FittedStages(index, Pipeline(stages=stages).fit(with_station_index(rows, index)))
 
 
 def assemble_features(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
     """Feature arrays (numeric features, then the station one-hot) with the encoding fitted on ``fit_rows``."""
-    model = Pipeline(stages=encoding_stages()).fit(fit_rows)
-    return model.transform(rows).select(
+    return fit_stages(encoding_stages(), fit_rows).transform(rows).select(
         "station_id", "ts", "label", vector_to_array("features").alias("features")
     )
 
 
-def forecaster(kind: str, seed: int = SEED) -> Pipeline:
-    """Encoding stages followed by a random forest (``'rf'``) or boosted trees (``'gbt'``)."""
+def fit_forecaster(train: DataFrame, kind: str, seed: int = SEED) -> FittedStages:
+    """Fit the encoding and a random forest (``'rf'``) or boosted trees (``'gbt'``)."""
     if kind == "rf":
         regressor = RandomForestRegressor(labelCol="label", featuresCol="features", seed=seed, **RANDOM_FOREST_PARAMS)
     elif kind == "gbt":
         regressor = GBTRegressor(labelCol="label", featuresCol="features", seed=seed, **GBT_PARAMS)
     else:
         raise ValueError(f"unknown forecaster {kind!r}")
-    return Pipeline(stages=encoding_stages() + [regressor])
-
-
-def fit_forecaster(train: DataFrame, kind: str, seed: int = SEED) -> PipelineModel:
-    return forecaster(kind, seed).fit(train)
+    return fit_stages([*encoding_stages(), regressor], train)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: FittedStages, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*PREDICTION_COLUMNS)
 
 

@@ -128,6 +128,8 @@ def pagerank(
             worst = step.agg(F.max("_delta")).first()[0]
             if worst is None or worst < tol:
                 break
+            if i == rounds:
+                raise RuntimeError(f"ranks still move by {worst} after {rounds} rounds; raise max_iter")
     totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
     scale = (totals["n"] / totals["s"]) if totals["s"] else 1.0
     return ranks.select("station_id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
@@ -171,7 +173,8 @@ def diffusion(
     vertex without messages keeps its value. ``initial_decay`` multiplies the seeds by ``alpha``
     first, the damping of a message-passing run that applies an initial empty message.
     """
-    work = fresh_work_dir(seeds.sparkSession, "diffusion") if checkpoint_interval else None
+    work = fresh_work_dir(seeds.sparkSession, "diffusion")
+    seeds = materialize(seeds, f"{work}/seeds")
     # Each edge row sends a message both ways; every vertex also sends itself its own value, so a
     # round reads the previous values once and yields every vertex.
     pairs = (
@@ -182,6 +185,7 @@ def diffusion(
         .withColumn("_self", F.lit(False))
         .unionByName(seeds.select(F.col("station_id").alias("_to"), "station_id", F.lit(True).alias("_self")))
     )
+    pairs = materialize(pairs, f"{work}/messages")
     factor = alpha if initial_decay else 1.0
     x = seeds.select("station_id", (F.col("seed") * F.lit(factor)).alias("x"))
     for i in range(1, rounds + 1):

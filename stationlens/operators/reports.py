@@ -58,6 +58,15 @@ def hourly_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def line_hour_profile(readings: DataFrame) -> DataFrame:
+    """Mean PM2.5 per transit line and hour of day; readings without a line form a line of their own."""
+    return (
+        readings.groupBy("line_id", "hour")
+        .agg(F.avg("pm25").alias("pm25_mean_hour"))
+        .orderBy(F.desc("pm25_mean_hour"), F.asc_nulls_last("line_id"), F.asc("hour"))
+    )
+
+
 def top_peaks(profile: DataFrame, k: int = 200, decimals: int = 6) -> DataFrame:
     """The ``k`` station-hours with the highest mean PM2.5 network-wide.
 

@@ -133,6 +133,12 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_profile(features.time_features(clean))
 
 
+def line_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PM2.5 per transit line and UTC hour of day."""
+    clean = cleaning.clean_readings(read_measurements(spark, data_dir))
+    return reports.line_hour_profile(features.time_features(clean))
+
+
 def top_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 station-hours with the highest mean PM2.5."""
     clean = cleaning.clean_readings(read_measurements(spark, data_dir))

@@ -135,6 +135,11 @@ select station_id, hour, avg(pm25) as pm25_mean_hour
 from feat group by station_id, hour
 order by pm25_mean_hour desc, station_id, hour"""
 
+LINE_HOUR_PROFILE_SQL = "with " + FEATURES_CTE + """
+select line_id, hour, avg(pm25) as pm25_mean_hour
+from feat group by line_id, hour
+order by pm25_mean_hour desc, line_id nulls last, hour"""
+
 TOP_PEAKS_SQL = "with " + FEATURES_CTE + """,
 profile as (select station_id, hour, avg(pm25) as pm25_mean_hour from feat group by station_id, hour)
 select station_id, hour, pm25_mean_hour from profile

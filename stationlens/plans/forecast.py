@@ -3,7 +3,6 @@ metrics and the train-and-evaluate job that writes metrics and predictions."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +48,9 @@ def load_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.ml_split(forecast.ml_features(load_supervised(spark, data_dir)))
+    """The examples with their split, written once, since model fitting reads them many times."""
+    split = forecast.ml_split(forecast.ml_features(load_supervised(spark, data_dir)))
+    return materialize(split, f"{fresh_work_dir(spark, 'split')}/examples")
 
 
 def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +86,8 @@ def ml_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    split = load_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = forecast.fit_forecaster(split.where(F.col("split") == "train"), kind)
-    finally:
-        split.unpersist()
+    split = load_split(spark, data_dir)
+    model = forecast.fit_forecaster(split.where(F.col("split") == "train"), kind)
     return forecast.predict(model, split.where(F.col("split") == "test"))
 
 
@@ -133,8 +131,18 @@ def train_and_evaluate(split: DataFrame, out_dir: str) -> DataFrame:
 
 def forecast_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate both forecasters on one split; metrics and predictions are written."""
-    split = load_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return train_and_evaluate(split, fresh_work_dir(spark, "forecast"))
-    finally:
-        split.unpersist()
+    return train_and_evaluate(load_split(spark, data_dir), fresh_work_dir(spark, "forecast"))
+
+
+def forecast_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE and MAE of both forecasters per station, to see where the models fail."""
+    split = load_split(spark, data_dir)
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    error = F.col("prediction") - F.col("label")
+    found = []
+    for kind, name in MODEL_NAMES.items():
+        rows = forecast.predict(forecast.fit_forecaster(train, kind), test)
+        found.append(rows.groupBy(F.lit(name).alias("model"), "station_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae")
+        ))
+    return found[0].unionByName(found[1])

@@ -78,6 +78,9 @@ select batch_id, ingest_seq, station_id, ts, line_id, co2, pm25, noise_db, humid
 
 STREAM_LATE_DATA_SQL = "with " + FEED_CTE + " select * from late"
 
+STREAM_LATE_BY_STATION_SQL = "with " + FEED_CTE + """
+select batch_id, station_id, count(*) as late_count from late group by all"""
+
 STREAM_CLEAN_SQL = "with " + FEED_CTE + " select " + STREAM_CLEAN_COLUMNS + " from stream_clean"
 
 STREAM_WINDOW_STATS_SQL = "with " + FEED_CTE + " select * from window_stats"

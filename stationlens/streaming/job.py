@@ -32,24 +32,29 @@ from stationlens.streaming.scoring import (
 )
 
 _PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+_OWN_WATERMARKS_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Start streaming queries with ``n`` shuffle (state) partitions; other queries are unaffected.
+def query_settings(spark: SparkSession, partitions: int | None):
+    """Settings for starting a streaming query; other queries are unaffected.
 
-    A streaming query copies the session settings when it starts, so the setting is changed only
-    around ``start()`` and restored right after.
+    ``partitions`` is the number of shuffle (state) partitions. One watermark holds for the whole
+    query: with a watermark for each stateful operator, late records would be judged by the
+    micro-batch before the last, and a restart would change the result. A streaming query copies the
+    session settings when it starts, so they are changed only around ``start()``.
     """
-    if n is None:
-        yield
-        return
-    old = spark.conf.get(_PARTITIONS_KEY)
-    spark.conf.set(_PARTITIONS_KEY, str(int(n)))
+    wanted = {_OWN_WATERMARKS_KEY: "false"}
+    if partitions is not None:
+        wanted[_PARTITIONS_KEY] = str(int(partitions))
+    old = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS_KEY, old)
+        for key, value in old.items():
+            spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,7 @@ def start_file_query(
 ) -> StreamingQuery:
     """Start an append-mode file-sink query with its own checkpoint."""
     writer = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
-    with state_partitions(df.sparkSession, partitions):
+    with query_settings(df.sparkSession, partitions):
         return _trigger(writer, available_now, interval).start()
 
 

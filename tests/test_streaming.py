@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from stationlens.plans import streaming as stream_plans
+from stationlens.plans import streaming_sql
 from stationlens.streaming import job as job_mod
 from stationlens.streaming import scoring
 
@@ -194,3 +195,53 @@ def test_window_with_an_outlier_raises_an_alert(spark, scratch):
     got = spark.read.parquet(folders.alerts).collect()
     assert [(r["station_id"], r["pm25"]) for r in got] == [("s", 120.0)]
     assert round(got[0]["z_pm25"], 6) == 3.162278
+
+
+def _scored_times(spark, folders):
+    return sorted((r["station_id"], r["ts"].hour, r["ts"].minute) for r in spark.read.parquet(folders.scored).collect())
+
+
+JUMP = [
+    [("a", "2024-01-01 00:00:00", 1.0), ("a", "2024-01-01 04:00:00", 3.0)],
+    [("a", "2024-01-01 00:20:00", 9.0), ("a", "2024-01-01 04:10:00", 4.0)],
+    [("a", "2024-01-01 08:00:00", 5.0)],
+]
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 2, 3])
+def test_late_record_right_after_a_jump(spark, scratch, stop_after):
+    """The record of 00:20 is late by the file just before it, wherever the job stops in between."""
+    folders = job_mod.JobFolders(f"{scratch}/job")
+    for files in (JUMP[:stop_after], JUMP[stop_after:]):
+        if files:
+            _write_files(spark, f"{scratch}/landing", files)
+            job_mod.run_scoring_job(spark, f"{scratch}/landing", folders, partitions=1)
+    assert _scored_times(spark, folders) == [("a", 0, 0), ("a", 4, 0), ("a", 4, 10)]
+
+
+def test_record_without_station_moves_the_watermark(spark, scratch):
+    files = [[("a", "2024-01-01 00:00:00", 1.0)], [(None, "2024-01-01 06:00:00", 1.0)]]
+    _write_files(spark, f"{scratch}/landing", files)
+    folders = job_mod.JobFolders(f"{scratch}/job")
+    job_mod.run_scoring_job(spark, f"{scratch}/landing", folders, partitions=1)
+    assert _scored_times(spark, folders) == [("a", 0, 0)]
+
+
+def test_delivery_order_and_growth(spark, scratch):
+    """Files arrive in order of their number, and a feed that grew is read anew."""
+    rows = [(b, dt.datetime(2024, 1, 1), b, f"2024-01-01 {b:02d}:00:00", "a", 1.0) for b in (3, 0, 2, 1)]
+    feed = spark.createDataFrame(rows, HEADER_FREE)
+    for c in ["line_id", "co2", "noise_db", "humidity", "temp_c", "passenger_traffic", "is_holiday", "event_level"]:
+        feed = feed.withColumn(c, F.lit(None).cast("string"))
+    table = f"{scratch}/stream_readings.parquet"
+    feed.where("batch_id < 2").write.parquet(table)
+    assert stream_plans.stream_source(spark, scratch).count() == 2
+    feed.where("batch_id >= 2").write.mode("append").parquet(table)
+    assert stream_plans.stream_source(spark, scratch).count() == 4
+    landing, _ = stream_plans.shared_landing(spark, scratch)
+    files = sorted(os.scandir(landing.removeprefix("file:")), key=lambda f: f.stat().st_mtime)
+    assert [int(f.name.split("-")[1]) for f in files if f.name.endswith(".parquet")] == [0, 1, 2, 3]
+
+
+def test_late_records_by_station(spark, sf_small, compare_with_sql):
+    compare_with_sql(stream_plans.stream_late_by_station(spark, sf_small), sf_small, streaming_sql.STREAM_LATE_BY_STATION_SQL)
