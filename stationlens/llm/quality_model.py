@@ -110,9 +110,8 @@ def fit_machine(texts: list[str], labels: np.ndarray, weights: np.ndarray, epoch
     parts, base = [], 0
     for block in blocks(pa.array(texts, pa.large_string())):
         part = text_features(block)
-        part.rows = part.rows + base
+        parts.append(Features((part.rows + base).astype(np.int32), part.buckets.astype(np.int32), part.values.astype(np.float32), part.structure))
         base += block.rows
-        parts.append(part)
     f = Features(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("rows", "buckets", "values", "structure")))
     bounds = np.searchsorted(f.rows, np.arange(len(texts) + 1))
     rng = np.random.default_rng(7)
