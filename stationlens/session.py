@@ -8,6 +8,7 @@ there too. Every folder that a job makes is removed when the session ends, or ea
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,17 @@ _made: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which must be one that all executors share."""
+    """The session's checkpoint folder, which all executors must share.
+
+    Only a session on one machine that has none gets a new temporary folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
+    if not configured and sc.master.split("[")[0] == "local":
+        configured = tempfile.mkdtemp(prefix="stationlens-checkpoint-")  # all executor threads share it
     if not configured:
         raise RuntimeError(f"{_CONF_KEY} is not set: point it at a folder shared by all executors")
     sc.setCheckpointDir(configured)
