@@ -105,11 +105,11 @@ def write_archives(
     return materialize(rows.mapInArrow(run, INDEX_COLUMNS), f"{out_dir}/index")
 
 
-def read_records(selected: DataFrame, archive_dir: str, *, max_gap: int = 1 << 16, max_read: int = 8 << 20, with_payload: bool = True) -> DataFrame:
+def read_records(selected: DataFrame, archive_dir: str, *, max_gap: int = 1 << 16, max_read: int = 8 << 20, task_bytes: int = 32 << 20, with_payload: bool = True) -> DataFrame:
     """Read the records of the ``selected`` index rows.
 
-    Entries are dealt out by archive and range of offsets, sorted, and joined into reads of up to
-    ``max_read`` bytes across gaps of up to ``max_gap`` bytes. For a revisit, ``payload_bytes`` and
+    Entries are dealt out by archive and range of offsets, about ``task_bytes`` of records to a task,
+    sorted, and joined into reads of up to ``max_read`` bytes across gaps of up to ``max_gap`` bytes. For a revisit, ``payload_bytes`` and
     ``payload_digest`` describe the payload that it refers to, and ``payload`` is null.
     """
     target = qualified(selected.sparkSession, archive_dir)
@@ -150,5 +150,8 @@ def read_records(selected: DataFrame, archive_dir: str, *, max_gap: int = 1 << 1
                     entries = fetch(files, folder, archives[part], offsets[part:end], lengths[part:end])
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*entries), types)], names=names)
 
-    dealt = selected.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # the few bytes of index rows say nothing about the work, so the number of tasks is set here
+    tasks = 1 + (selected.agg(F.sum("length")).first()[0] or 0) // task_bytes
+    tasks = max(tasks, selected.sparkSession.sparkContext.defaultParallelism)
+    dealt = selected.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return dealt.mapInArrow(run, "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary")
