@@ -12,6 +12,7 @@ scores. Without labelled rows of both kinds every text gets the score 0.5.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.llm.quality_divergence import repeated_lines, repeated_window_words
-from stationlens.llm.samples import labelled_sample
+from stationlens.llm.samples import sampled_rows
 from stationlens.llm.text_arrays import Block, blocks, find_words, range_hashes, row_sums
 
 BUCKET_BITS = 16
@@ -150,16 +151,23 @@ def learn_quality(
 ) -> FactorisationMachine | None:
     """Fit on at most about ``per_label`` usable rows of each label; None if a label is missing.
 
-    Rows are weighted back to the labels' true shares, so that scores remain probabilities.
+    Rows are weighted back to the labels' true shares, so that scores remain probabilities. One task fits
+    the machine, as the sample is bounded; only the machine comes back.
     """
-    sample = labelled_sample(docs, id_col, text_col, label_col, usable, per_label, max_chars)
-    labels = np.array([int(label) for _, label in sample])
-    if len(np.unique(labels)) < 2:
-        return None
+    sample = sampled_rows(docs, id_col, text_col, label_col, usable, per_label, max_chars)
     shares = {int(r[0]): r[1] for r in docs.filter(usable & F.col(label_col).isNotNull()).groupBy(label_col).count().collect()}
     total = sum(shares.values())
-    weights = np.array([shares[y] / total / np.mean(labels == y) for y in labels])
-    return fit_machine([text for text, _ in sample], labels, weights)
+
+    def fit(batches):
+        rows = sorted((draw, text, int(label)) for b in batches for text, label, draw in zip(*(c.to_pylist() for c in b.columns)))
+        labels = np.array([label for _, _, label in rows])
+        if len(np.unique(labels)) > 1:
+            weights = np.array([shares[y] / total / np.mean(labels == y) for y in labels])
+            machine = fit_machine([text for _, text, _ in rows], labels, weights)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(machine)])], names=["machine"])
+
+    found = sample.repartition(1).mapInArrow(fit, "machine binary").collect()
+    return pickle.loads(found[0][0]) if found else None
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine | None, *, text_col: str = "text", threshold: float = 0.3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 _SCALE = 1 << 30
 
 
-def labelled_sample(
+def sampled_rows(
     docs: DataFrame, id_col: str, text_col: str, label_col: str, usable: Column, per_label: int, max_chars: int, max_labels: int = 64
-) -> list[tuple[str, object]]:
-    """About ``per_label`` (text, label) pairs of each label, chosen by a hash of the id.
+) -> DataFrame:
+    """About ``per_label`` rows (text, label, draw) of each label, chosen by ``draw``, a hash of the id.
 
     Rows without text or label, and texts over ``max_chars`` characters, take no part. The labels
     are counted first, so the sample's size does not depend on the size of ``docs``. More than
@@ -25,5 +25,9 @@ def labelled_sample(
     chosen = F.lit(False)
     for value, count in counts:
         chosen = chosen | ((F.col(label_col) == F.lit(value)) & (draw < int(_SCALE * min(1.0, per_label / count))))
-    sample = rows.filter(chosen).select(F.col(text_col), F.col(label_col), draw.alias("draw"))
-    return [(r[0], r[1]) for r in sorted(sample.collect(), key=lambda r: (r[2], r[0]))]
+    return rows.filter(chosen).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), draw.alias("draw"))
+
+
+def labelled_sample(*args, **kwargs) -> list[tuple[str, object]]:
+    """The (text, label) pairs of ``sampled_rows`` in a fixed order."""
+    return [(r[0], r[1]) for r in sorted(sampled_rows(*args, **kwargs).collect(), key=lambda r: (r[2], r[0]))]
