@@ -221,6 +221,36 @@ def predict(model: FittedStages, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*PREDICTION_COLUMNS)
 
 
+def forecast_next(
+    enriched: DataFrame,
+    kind: str = "gbt",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    broadcast_stats: bool = False,
+) -> DataFrame:
+    """Each station's latest reading, the forecast made for it, and the forecast of the one after it.
+
+    One model learns from all examples but each station's last, whose label is the latest reading. That
+    one is forecast instead (``last_predicted``), so a user sees how far the model was off. Stations
+    need two readings; with only two there is nothing to look back on and ``last_predicted`` is NULL.
+    """
+    neighbours = {"pm25": ("pm25_lag1", "pm25_next"), "pollution_index": ("pi_lag1", "pi_next"), "ts": ("ts_lag1", "ts_next")}
+    work = fresh_work_dir(enriched.sparkSession, "forecast-next")
+    framed = neighbour_values(enriched, neighbours, rows_per_bucket=rows_per_bucket, broadcast_stats=broadcast_stats)
+    framed = materialize(framed.where(F.col("ts_lag1").isNotNull()), f"{work}/rows")
+    latest, examples = framed.where(F.col("ts_next").isNull()), framed.where(F.col("ts_next").isNotNull())
+    left_out = latest.select("station_id", F.col("ts_lag1").alias("ts"))
+    train = materialize(ml_features(examples.join(left_out, ["station_id", "ts"], "left_anti")), f"{work}/train")
+    model = fit_forecaster(train, kind)
+
+    def forecasts(rows: DataFrame, name: str) -> DataFrame:
+        return model.transform(ml_features(rows)).select("station_id", F.col("prediction").alias(name))
+
+    looking_back = forecasts(examples.join(left_out, ["station_id", "ts"], "left_semi"), "last_predicted")
+    return latest.select("station_id", "ts", "pm25").join(looking_back, "station_id", "left").join(
+        forecasts(latest, "next_predicted"), "station_id"
+    )
+
+
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: ``n, rmse, mae, r2`` of ``prediction`` against ``label``, in one aggregation."""
     err = F.col(label) - F.col(prediction)

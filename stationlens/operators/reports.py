@@ -67,6 +67,42 @@ def line_hour_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def reading_gaps(clean: DataFrame) -> DataFrame:
+    """Outages: each unbroken run of UTC hours without a reading between two hours of a station with one.
+
+    Readings are reduced to distinct hours first, so the ordered window of a station is bounded by the
+    hours of its history, however often it reports.
+    """
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("_hour")
+    covered = clean.select("station_id", hour).distinct()
+    following = F.lead("_hour").over(Window.partitionBy("station_id").orderBy("_hour"))
+    runs = covered.withColumn("_next", following).where(F.col("_next") > F.col("_hour") + 1)
+    return runs.select(
+        "station_id",
+        F.timestamp_seconds((F.col("_hour") + 1) * 3600).alias("gap_start"),
+        F.timestamp_seconds(F.col("_next") * 3600).alias("gap_end"),
+        (F.col("_next") - F.col("_hour") - 1).alias("missing_hours"),
+    )
+
+
+def zone_air_quality(clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """PM2.5 per zone of the registry, ignoring the zone's case.
+
+    A station counts once in each zone that its registrations name; stations without a zone form a group
+    of their own. Readings are summed up per station before the registry is joined.
+    """
+    per_station = clean.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("pm25").alias("_sum"), F.max("pm25").alias("_max")
+    )
+    zones = stations.where(F.col("zone").isNotNull()).select("station_id", F.lower("zone").alias("zone")).distinct()
+    return per_station.join(zones, "station_id", "left").groupBy("zone").agg(
+        F.count(F.lit(1)).alias("station_count"),
+        F.sum("_n").alias("reading_count"),
+        (F.sum("_sum") / F.sum("_n")).alias("pm25_mean"),
+        F.max("_max").alias("pm25_max"),
+    )
+
+
 def top_peaks(profile: DataFrame, k: int = 200, decimals: int = 6) -> DataFrame:
     """The ``k`` station-hours with the highest mean PM2.5 network-wide.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlens.operators import cleaning, features, reports, scoring
 from stationlens.operators.joins import estimate_distinct, fits_broadcast
-from stationlens.sources.tables import read_measurements
+from stationlens.sources.tables import read_measurements, read_stations
 
 
 def station_broadcast_ok(raw: DataFrame) -> bool:
@@ -139,6 +139,17 @@ def line_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.line_hour_profile(features.time_features(clean))
 
 
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of every monitor: runs of whole hours without a usable reading."""
+    return reports.reading_gaps(cleaning.clean_readings(read_measurements(spark, data_dir)))
+
+
+def zone_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM2.5 compared between the zones of the station registry."""
+    clean = cleaning.clean_readings(read_measurements(spark, data_dir))
+    return reports.zone_air_quality(clean, read_stations(spark, data_dir))
+
+
 def top_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 station-hours with the highest mean PM2.5."""
     clean = cleaning.clean_readings(read_measurements(spark, data_dir))

@@ -222,3 +222,15 @@ from flags group by station_id"""
 READ_MEASUREMENTS_SQL = "with " + PARSED_CTE + """
 select ingest_seq, station_id, line_id, co2, pm25, noise_db, humidity, temp_c,
        passenger_traffic, is_holiday, event_level, ts from parsed"""
+
+READING_GAPS_SQL = "with " + CLEAN_CTE + """,
+hours as (select distinct station_id, date_trunc('hour', ts) as h from clean),
+pairs as (select station_id, h, lead(h) over (partition by station_id order by h) as n from hours)
+select station_id, h + interval 1 hour as gap_start, n as gap_end, date_diff('hour', h, n) - 1 as missing_hours
+from pairs where n > h + interval 1 hour"""
+
+ZONE_AIR_QUALITY_SQL = "with " + CLEAN_CTE + """,
+zones as (select distinct station_id, lower(zone) as zone from stations where zone is not null)
+select z.zone, count(distinct c.station_id) as station_count, count(*) as reading_count,
+       avg(c.pm25) as pm25_mean, max(c.pm25) as pm25_max
+from clean c left join zones z on c.station_id = z.station_id group by z.zone"""

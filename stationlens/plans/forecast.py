@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlens.operators import forecast, graph
-from stationlens.plans.batch import load_clean, station_broadcast_ok
+from stationlens.plans.batch import load_clean
 from stationlens.operators import scoring
 from stationlens.session import fresh_work_dir, materialize
 from stationlens.sources.reports import read_report, write_report
-from stationlens.sources.tables import read_measurements, read_stations
+from stationlens.sources.tables import read_stations
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -31,19 +31,21 @@ PREDICTION_FILES = 8
 MODEL_NAMES = {"rf": "RandomForest", "gbt": "GBT"}
 
 
-def load_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasting examples over the enriched readings.
+def load_stored_enriched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
+    """The enriched readings, and whether per-station statistics of them are small enough to broadcast.
 
     The enriched readings are written once to the checkpoint folder: the examples read them three
     times (rows, per-station spans, bucket edges) and model fitting runs many jobs over them, so
     this replaces repeated cleaning and scoring with one write and pruned reads.
     """
-    raw = read_measurements(spark, data_dir)
-    small = station_broadcast_ok(raw)
-    clean, _ = load_clean(spark, data_dir)
-    enriched = materialize(
-        scoring.enrich_readings(clean, broadcast_stats=small), f"{fresh_work_dir(spark, 'enriched')}/readings"
-    )
+    clean, small = load_clean(spark, data_dir)
+    enriched = scoring.enrich_readings(clean, broadcast_stats=small)
+    return materialize(enriched, f"{fresh_work_dir(spark, 'enriched')}/readings"), small
+
+
+def load_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasting examples over the enriched readings."""
+    enriched, small = load_stored_enriched(spark, data_dir)
     return forecast.supervised_frame(enriched, broadcast_stats=small)
 
 
@@ -134,6 +136,12 @@ def forecast_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_evaluate(load_split(spark, data_dir), fresh_work_dir(spark, "forecast"))
 
 
+def forecast_next_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's next PM2.5 reading, and what the same model said about its latest one."""
+    enriched, small = load_stored_enriched(spark, data_dir)
+    return forecast.forecast_next(enriched, broadcast_stats=small)
+
+
 def forecast_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE and MAE of both forecasters per station, to see where the models fail."""
     split = load_split(spark, data_dir)

@@ -22,6 +22,8 @@ EXACT = [
     ("zscores", batch_sql.ZSCORES_SQL),
     ("anomaly_flags", batch_sql.ANOMALY_FLAGS_SQL),
     ("enriched_readings", batch_sql.ENRICHED_READINGS_SQL),
+    ("reading_gaps", batch_sql.READING_GAPS_SQL),
+    ("zone_air_quality", batch_sql.ZONE_AIR_QUALITY_SQL),
     ("anomaly_counts", batch_sql.ANOMALY_COUNTS_SQL),
     ("latest_snapshot", batch_sql.LATEST_SNAPSHOT_SQL),
     ("batch_window_scores", batch_sql.BATCH_WINDOW_SCORES_SQL),
@@ -82,6 +84,8 @@ ODD = [
     ("enriched_readings", batch_sql.ENRICHED_READINGS_SQL),
     ("latest_snapshot", batch_sql.LATEST_SNAPSHOT_SQL),
     ("batch_window_scores", batch_sql.BATCH_WINDOW_SCORES_SQL),
+    ("reading_gaps", batch_sql.READING_GAPS_SQL),
+    ("zone_air_quality", batch_sql.ZONE_AIR_QUALITY_SQL),
 ]
 
 

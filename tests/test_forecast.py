@@ -137,3 +137,19 @@ def test_models_learn_a_planted_signal(spark):
         pred = forecast.predict(forecast.fit_forecaster(train, kind), test)
         assert pred.count() == test.count()
         assert forecast.regression_metrics(pred).first()["mae"] < 0.5 * base
+
+
+def test_next_reading_forecasts_cover_every_station_with_two_readings(spark, sf_small):
+    from stationlens.plans import batch
+
+    enriched = batch.enriched_readings(spark, sf_small)
+    first = enriched.orderBy("station_id", "ts").limit(3).collect()
+    # made-up stations with one, two and three readings
+    few = [tuple((r.asDict() | {"station_id": f"few-{n}"}).values()) for n in (1, 2, 3) for r in first[:n]]
+    rows = enriched.unionByName(spark.createDataFrame(few, enriched.schema))
+    found = {r["station_id"]: r for r in forecast.forecast_next(rows).collect()}
+    latest = rows.groupBy("station_id").agg(F.count("*").alias("n"), F.max("ts").alias("ts"), F.max_by("pm25", "ts").alias("pm25")).where("n > 1").collect()
+    assert {k: (r["ts"], r["pm25"]) for k, r in found.items()} == {r["station_id"]: (r["ts"], r["pm25"]) for r in latest}
+    assert "few-1" not in found and found["few-2"]["last_predicted"] is None
+    assert found["few-3"]["last_predicted"] is not None
+    assert all(r["next_predicted"] is not None for r in found.values())
