@@ -13,8 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from stationlens.operators.cleaning import drop_incomplete
 from stationlens.plans import streaming as stream_plans
 from stationlens.plans import streaming_sql
+from stationlens.sources.tables import read_stream_table
 from stationlens.streaming import job as job_mod
 from stationlens.streaming import scoring
 
@@ -245,3 +247,14 @@ def test_delivery_order_and_growth(spark, scratch):
 
 def test_late_records_by_station(spark, sf_small, compare_with_sql):
     compare_with_sql(stream_plans.stream_late_by_station(spark, sf_small), sf_small, streaming_sql.STREAM_LATE_BY_STATION_SQL)
+
+
+def test_latest_board_follows_the_newest_reading_of_each_station(spark, sf_small):
+    readings = {}
+    for r in drop_incomplete(scoring.parse_feed(read_stream_table(spark, sf_small))).collect():
+        readings.setdefault(r["station_id"], []).append((r["ts"], r["pm25"]))
+    board = {r["station_id"]: (r["ts"], r["pm25"]) for r in stream_plans.stream_latest_readings(spark, sf_small).collect()}
+    assert board.keys() == readings.keys()
+    for station, (ts, pm25) in board.items():
+        newest = max(t for t, _ in readings[station])
+        assert ts == newest and (ts, pm25) in readings[station]
