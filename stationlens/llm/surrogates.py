@@ -41,8 +41,8 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
     "person": rf"(?<!\w)(?:(?P<title>{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? {_CAPITAL}(?: {_CAPITAL})?|(?:{'|'.join(MALE_NAMES + FEMALE_NAMES)}) {_CAPITAL})",
 }
-#: A text without any of these has no entity.
-_CUE = rf"@|[0-9][0-9 .-]{{6}}|[0-9A-Fa-f]{{32}}|AKIA|ghp_|sk-|xox|(?i:passw|secret|token|api.?key)|\b(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES}|{'|'.join(MALE_NAMES + FEMALE_NAMES)})\b"
+#: A text without any of these has no entity. Arrow's \b knows ASCII letters only, so names end at their space.
+_CUE = rf"@|[0-9][0-9 .-]{{6}}|[0-9A-Fa-f]{{32}}|AKIA|ghp_|sk-|xox|(?i:passw|secret|token|api.?key)|\b(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES}|{'|'.join(MALE_NAMES + FEMALE_NAMES)})\.? "
 
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâäèéêëìíîïòóôöùúûü", "çñß", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", "ÇÑ"]
 ALPHABETS += ["".join(map(chr, r)) for r in (range(0x3B1, 0x3CA), range(0x391, 0x3A2), range(0x430, 0x450), range(0x410, 0x430), range(0x3041, 0x3095), range(0x30A1, 0x30F5), range(0x4E00, 0x9FA6))]

@@ -277,6 +277,14 @@ def test_surrogates(spark, docs):
     assert all(same[10 * i]["text"] == t and same[10 * i]["item"] == "x" for i, t in enumerate(TEXTS))
 
 
+def test_every_listed_name_is_found_alone(spark):
+    titles = "|".join((surrogates.MALE_TITLES, surrogates.FEMALE_TITLES, surrogates.OTHER_TITLES)).split("|")
+    names = [*surrogates.MALE_NAMES, *surrogates.FEMALE_NAMES, *titles, *(f"{t}." for t in titles)]
+    # sentences made up for the test
+    rows = spark.createDataFrame([(n, f"Ayer {n} García habló con su vecino.") for n in names], "name string, text string")
+    assert [r["name"] for r in surrogates.replace_personal_data(rows, "key").collect() if len(r["entities"]) != 1 or "García" in r["text"]] == []
+
+
 def test_surrogates_are_distinct():
     assert len({surrogates.permute(f"{i:03d}", b"k", "x") for i in range(1000)}) == 1000
     assert len({surrogates.surrogate("ip", f"10.0.{i // 256}.{i % 256}", b"k") for i in range(5000)}) == 5000
