@@ -53,7 +53,7 @@ def shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     keys = (row.astype(np.uint64) << np.uint64(HASH_BITS)) | (shingles >> np.uint64(64 - HASH_BITS))
     keys.sort()
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-    bounds = np.searchsorted(keys, np.arange(block.rows + 1, dtype=np.uint64) << np.uint64(HASH_BITS))
+    bounds = np.append(np.searchsorted(keys, np.arange(block.rows, dtype=np.uint64) << np.uint64(HASH_BITS)), len(keys))
     return keys & np.uint64((1 << HASH_BITS) - 1), bounds
 
 

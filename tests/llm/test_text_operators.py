@@ -207,6 +207,11 @@ def test_similar_texts_equal_brute_force(docs, scratch, chunk):
         assert shingle_join.similar_texts(docs.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_similar_texts_in_a_group_of_many_short_ones(spark, scratch):
+    rows = spark.range(17_000).selectExpr("id as doc_id", "concat('a b c d e f g h i j k l m n o p q r s t u v w x ', id) as text")
+    assert shingle_join.similar_texts(rows, scratch).filter("component_id <> 0").count() == 0
+
+
 def test_archives_round_trip(spark, scratch):
     html = [None, "", "short", "short", "x" * 100, "x" * 100, "x" * 100, "é" * 60, "y" * 50_000]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a/{i}\r\nX: 1", h, "z") for i, h in enumerate(html)], "page_id long, url string, html string, _page string")
