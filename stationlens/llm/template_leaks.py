@@ -5,7 +5,8 @@ placeholders, other words lose trailing punctuation. Texts are cut into non-over
 words, and the hashes of the blocks are joined with those of all rolling windows of the benchmark; a block
 has about half the length of the shortest run that counts, so every such run contains a whole block. Each
 hit names an alignment of text and item. There the template words are compared one by one, and the slots are
-checked: one value of the item must always stand for one value in the text.
+checked: one value of the item must always stand for one value in the text. A run ends at a slot that
+contradicts an earlier one, and the next run starts there. Word-for-word runs always count.
 
 Only DataFrame functions are used. Null and empty texts or items match nothing; items of fewer than
 ``MIN_ITEM_WORDS`` words are too general and are left out. Repeated items are reported each. Ids must be
@@ -29,7 +30,12 @@ def template_text(text: Column) -> Column:
     text = F.regexp_replace(text, r"\p{Lu}[\p{L}\p{M}]*", NAME)
     text = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
     text = F.regexp_replace(text, rf"(?<=0 ?)(?:{UNITS})(?![\p{{L}}\d])", UNIT)
-    return F.regexp_replace(text, r"(?<=[\p{L}\d])[.,;:!?]+(?=\s|$)", "")
+    return without_stops(text)
+
+
+def without_stops(text: Column) -> Column:
+    """``text`` without the punctuation that ends words."""
+    return F.regexp_replace(text, r"(?<=[\p{L}\p{M}\d%])[.,;:!?]+(?=\s|$)", "")
 
 
 def words_of(text: Column) -> Column:
@@ -40,6 +46,24 @@ def _is_slot(word: Column) -> Column:
     return word.rlike(r"[N0U]")
 
 
+def _longest_runs() -> Column:
+    """Lengths of the longest run with consistent slots (``matched``) and of the longest word-for-word run (``exact``)."""
+    places = F.sequence(F.lit(0), F.size("item_words") - 1)
+    cells = F.arrays_zip(places.alias("at"), F.col("item_words").alias("kind"), F.col("words").alias("word"), F.col("item_raw").alias("old"), F.col("raw").alias("new"))
+    slots = F.filter(cells, lambda c: _is_slot(c["kind"]) & (c["kind"] == c["word"]))
+
+    def step(got: Column, c: Column) -> Column:
+        same = c["kind"].eqNullSafe(c["word"])
+        clash = F.exists(slots, lambda s: (s["at"] >= got["start"]) & (s["at"] < c["at"]) & (s["kind"] == c["kind"]) & (s["old"] == c["old"]) & (s["new"] != c["new"]))
+        start = F.when(~same, c["at"] + 1).when(_is_slot(c["kind"]) & clash, c["at"]).otherwise(got["start"])
+        run = F.when(same & c["old"].eqNullSafe(c["new"]), got["run"] + 1).otherwise(0)
+        return F.struct(
+            start.alias("start"), run.alias("run"), F.greatest(got["matched"], c["at"] + 1 - start).alias("matched"), F.greatest(got["exact"], run).alias("exact")
+        )
+
+    return F.aggregate(cells, F.struct(*(F.lit(0).alias(n) for n in ("start", "run", "matched", "exact"))), step)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, work_dir: str, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_run: int = 13
 ) -> DataFrame:
@@ -48,7 +72,7 @@ def find_leaks(
     A run counts from ``min_run`` words on, or when it covers a shorter item whole.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("t"))
-    items = items.select("item", words_of("t").alias("item_raw"), words_of(template_text("t")).alias("item_words")).filter(F.size("item_words") >= MIN_ITEM_WORDS)
+    items = items.select("item", words_of(without_stops(F.col("t"))).alias("item_raw"), words_of(template_text("t")).alias("item_words")).filter(F.size("item_words") >= MIN_ITEM_WORDS)
     items = materialize(items, f"{work_dir}/items")
     shortest = items.agg(F.min(F.size("item_words"))).first()[0] or min_run
     block = (min(min_run, shortest) + 1) // 2
@@ -66,28 +90,15 @@ def find_leaks(
     hits = blocks.join(windows, "hash").select("id", "item", (F.col("n") * block - F.col("place")).alias("shift")).distinct()
     hits = materialize(hits, f"{work_dir}/hits")
 
-    found = texts.join(hits.select("id").distinct(), "id").select("id", words_of("t").alias("raw"), words_of(template_text("t")).alias("words"))
+    found = texts.join(hits.select("id").distinct(), "id").select("id", words_of(without_stops(F.col("t"))).alias("raw"), words_of(template_text("t")).alias("words"))
     pairs = found.join(hits, "id").join(items, "item")
 
     def aligned(column: str) -> Column:
         return F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.get(F.col(column), i + F.col("shift")))
 
     pairs = pairs.select("id", "item", "item_raw", "item_words", aligned("raw").alias("raw"), aligned("words").alias("words"))
-    same = F.zip_with("item_words", "words", lambda a, b: a.eqNullSafe(b))
-    # for each position the length of the common run that ends there
-    runs = F.aggregate(
-        same, F.array().cast("array<int>"), lambda got, hit: F.concat(got, F.array(F.when(hit, F.coalesce(F.get(got, F.size(got) - 1), F.lit(0)) + 1).otherwise(0)))
-    )
-    pairs = pairs.withColumn("runs", runs).withColumn("matched_words", F.array_max("runs"))
-    pairs = pairs.filter(F.col("matched_words") >= F.least(F.lit(min_run), F.size("item_words")))
-    first = F.array_position("runs", F.col("matched_words")) - F.col("matched_words") + 1
-
-    def part(column: str) -> Column:
-        return F.slice(column, first.cast("int"), F.col("matched_words"))
-
-    slots = F.filter(F.arrays_zip(part("item_words").alias("kind"), part("item_raw").alias("old"), part("raw").alias("new")), lambda s: _is_slot(s["kind"]))
-    pairs = pairs.withColumn("slots", F.array_distinct(slots))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["kind"], s["old"]))))
-    verbatim = F.forall("slots", lambda s: s["old"] == s["new"])
-    leaks = pairs.filter(consistent).groupBy("id", "item").agg(F.max("matched_words").alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
+    pairs = pairs.withColumn("runs", _longest_runs()).select("id", "item", "runs.*", F.least(F.lit(min_run), F.size("item_words")).alias("needed"))
+    verbatim = F.col("exact") >= F.col("needed")
+    pairs = pairs.filter(verbatim | (F.col("matched") >= F.col("needed")))
+    leaks = pairs.groupBy("id", "item").agg(F.max(F.greatest("matched", "exact")).alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
     return leaks.withColumnsRenamed({"id": id_col, "item": item_col})

@@ -254,6 +254,18 @@ def test_leaks_with_other_names_and_numbers(spark, docs, scratch):
     assert template_leaks.find_leaks(docs.limit(0), items, f"{scratch}/c").count() == 0
 
 
+def leaked(spark, scratch, item, texts):
+    """Positions of the texts that contain ``item``, and whether it stands there word for word."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r["doc_id"]: r["verbatim"] for r in template_leaks.find_leaks(rows, items, scratch).collect()}
+
+
+def test_leak_of_a_first_sentence_before_another_capital(spark, scratch):
+    first = "The farmer sells eggs at the market every morning for two coins a piece."
+    assert leaked(spark, scratch, f"{first} The rest is eaten at home.", [f"{first} That was long ago.", first[:60]]) == {0: True}
+
+
 #: Addresses, numbers and keys made up for the test.
 PRIVATE = {
     "email": "jo.doe.34@mail7.example.com",
