@@ -3,7 +3,10 @@
 Every word becomes its template form: capitalised words, numbers and units after numbers turn into typed
 placeholders, other words lose trailing punctuation. Texts are cut into non-overlapping blocks of template
 words, and the hashes of the blocks are joined with those of all rolling windows of the benchmark; a block
-has about half the length of the shortest run that counts, so every such run contains a whole block. Each
+has about half the length of the shortest run that counts, so every such run contains a whole block. Blocks
+that are mostly placeholders are common; in their place stand all windows around them that are as long as the
+shortest run. Where even these hold nothing but placeholders, their own words are compared: names and numbers
+alone, without one word in common, are no sign of a leak unless they are the same. Each
 hit names an alignment of text and item. There the template words are compared one by one, and the slots are
 checked: one value of the item must always stand for one value in the text. A run ends at a slot that
 contradicts an earlier one, and the next run starts there. Word-for-word runs always count.
@@ -46,6 +49,32 @@ def _is_slot(word: Column) -> Column:
     return word.rlike(r"[N0U]")
 
 
+def _is_bare(word: Column) -> Column:
+    return word.isin(NAME, NUMBER, UNIT)
+
+
+def _window_hash(words: str, raw: str, place: Column, size: int) -> Column:
+    """Hash of the template words of a window, or of its own words if the template is all placeholders."""
+    window = F.slice(words, place + 1, size)
+    return F.when(F.forall(window, _is_bare), F.xxhash64(F.slice(raw, place + 1, size))).otherwise(F.xxhash64(window))
+
+
+def _block_hashes(run: int, block: int) -> Column:
+    """(place, hash) of each block of ``words``, or of the windows of ``run`` words around it if most of it is placeholders."""
+    last = F.size("words") - run
+
+    def around(place: Column) -> Column:
+        first = F.greatest(place - (run - block), F.lit(0))
+        return F.sequence(first, F.least(place, last))
+
+    def hashes(place: Column) -> Column:
+        window = F.slice("words", place + 1, block)
+        wide = F.transform(around(place), lambda p: F.struct(p.alias("place"), _window_hash("words", "raw", p, run).alias("hash")))
+        return F.when(2 * F.size(F.filter(window, _is_bare)) > block, wide).otherwise(F.array(F.struct(place.alias("place"), F.xxhash64(window).alias("hash"))))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size("words") - block, F.lit(block)), hashes))
+
+
 def _longest_runs() -> Column:
     """Lengths of the longest run with consistent slots (``matched``) and of the longest word-for-word run (``exact``)."""
     places = F.sequence(F.lit(0), F.size("item_words") - 1)
@@ -75,19 +104,21 @@ def find_leaks(
     items = items.select("item", words_of(without_stops(F.col("t"))).alias("item_raw"), words_of(template_text("t")).alias("item_words")).filter(F.size("item_words") >= MIN_ITEM_WORDS)
     items = materialize(items, f"{work_dir}/items")
     shortest = items.agg(F.min(F.size("item_words"))).first()[0] or min_run
-    block = (min(min_run, shortest) + 1) // 2
+    run = min(min_run, shortest)
+    block = (run + 1) // 2
+
+    def item_windows(size: int, key: Column) -> DataFrame:
+        places = items.select("item", "item_words", "item_raw", F.explode(F.sequence(F.lit(0), F.size("item_words") - size)).alias("place"))
+        return places.select("item", "place", key.alias("hash"))
 
-    windows = items.select("item", "item_words", F.explode(F.sequence(F.lit(0), F.size("item_words") - block)).alias("place"))
-    windows = windows.withColumn("window", F.slice("item_words", F.col("place") + 1, block))
-    windows = windows.filter(2 * F.size(F.filter("window", _is_slot)) <= block)
-    windows = materialize(windows.select("item", "place", F.xxhash64("window").alias("hash")), f"{work_dir}/windows")
+    place = F.col("place")
+    windows = item_windows(block, F.xxhash64(F.slice("item_words", place + 1, block))).union(item_windows(run, _window_hash("item_words", "item_raw", place, run)))
+    windows = materialize(windows, f"{work_dir}/windows")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).filter(F.col("t").isNotNull())
-    words = texts.select("id", words_of(template_text("t")).alias("words")).filter(F.size("words") >= block)
-    starts = F.sequence(F.lit(0), F.size("words") - block, F.lit(block))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i + 1, block)))
-    blocks = words.select("id", F.posexplode(hashes).alias("n", "hash"))
-    hits = blocks.join(windows, "hash").select("id", "item", (F.col("n") * block - F.col("place")).alias("shift")).distinct()
+    words = texts.select("id", words_of(without_stops(F.col("t"))).alias("raw"), words_of(template_text("t")).alias("words")).filter(F.size("words") >= run)
+    blocks = words.select("id", F.inline(_block_hashes(run, block)).alias("start", "hash"))
+    hits = blocks.join(windows, "hash").select("id", "item", (F.col("start") - F.col("place")).alias("shift")).distinct()
     hits = materialize(hits, f"{work_dir}/hits")
 
     found = texts.join(hits.select("id").distinct(), "id").select("id", words_of(without_stops(F.col("t"))).alias("raw"), words_of(template_text("t")).alias("words"))

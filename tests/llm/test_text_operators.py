@@ -266,6 +266,12 @@ def test_leak_of_a_first_sentence_before_another_capital(spark, scratch):
     assert leaked(spark, scratch, f"{first} The rest is eaten at home.", [f"{first} That was long ago.", first[:60]]) == {0: True}
 
 
+def test_leak_of_an_item_full_of_names_and_numbers(spark, scratch):
+    item = "Anna, Ben, Carl, Dora and Emil have 3, 5, 7, 9 and 11 coins"
+    texts = [f"so {item} now", item.replace("Anna", "Eva").replace("11", "12"), "Anna, Ben, Carl, Dora and Emil have none"]
+    assert leaked(spark, scratch, item, texts) == {0: True, 1: False}
+
+
 #: Addresses, numbers and keys made up for the test.
 PRIVATE = {
     "email": "jo.doe.34@mail7.example.com",
