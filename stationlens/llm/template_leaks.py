@@ -11,6 +11,9 @@ hit names an alignment of text and item. There the template words are compared o
 checked: one value of the item must always stand for one value in the text. A run ends at a slot that
 contradicts an earlier one, and the next run starts there. Word-for-word runs always count.
 
+A second search treats neighbouring names as one name, and a number with its unit as one word, so that a
+value may be replaced by one of more or fewer words ("Anna" by "Mary Ann", "5 km" by "5km").
+
 Only DataFrame functions are used. Null and empty texts or items match nothing; items of fewer than
 ``MIN_ITEM_WORDS`` words are too general and are left out. Repeated items are reported each. Ids must be
 unique and not null.
@@ -26,13 +29,21 @@ from stationlens.session import materialize
 MIN_ITEM_WORDS = 7
 UNITS = "km|cm|mm|m|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|l|ml|litres?|liters?|hours?|hrs?|minutes?|min|seconds?|s|days?|weeks?|months?|years?|dollars?|cents?|euros?|%"
 NAME, NUMBER, UNIT = "N", "0", "U"
+#: Stands for the white space inside a value of several words.
+JOINT = "\x01"
+
+
+def joined_values(text: Column) -> Column:
+    """``text`` with neighbouring names, and numbers and their units, joined to one word each."""
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}])(\p{Lu}[\p{L}\p{M}]*)\s+(?=\p{Lu})", f"$1{JOINT}")
+    return F.regexp_replace(text, rf"(\d)\s*(?=(?:{UNITS})(?![\p{{L}}\d]))", f"$1{JOINT}")
 
 
 def template_text(text: Column) -> Column:
     """``text`` with placeholders for names, numbers and units; the number of words stays the same."""
-    text = F.regexp_replace(text, r"\p{Lu}[\p{L}\p{M}]*", NAME)
+    text = F.regexp_replace(text, rf"\p{{Lu}}[\p{{L}}\p{{M}}]*(?:[{JOINT}'’-]\p{{Lu}}[\p{{L}}\p{{M}}]*)*", NAME)
     text = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
-    text = F.regexp_replace(text, rf"(?<=0 ?)(?:{UNITS})(?![\p{{L}}\d])", UNIT)
+    text = F.regexp_replace(text, rf"(?:0{JOINT}|(?<=0 ?))(?:{UNITS})(?![\p{{L}}\d])", UNIT)
     return without_stops(text)
 
 
@@ -78,12 +89,21 @@ def _block_hashes(run: int, block: int) -> Column:
 def _longest_runs() -> Column:
     """Lengths of the longest run with consistent slots (``matched``) and of the longest word-for-word run (``exact``)."""
     places = F.sequence(F.lit(0), F.size("item_words") - 1)
-    cells = F.arrays_zip(places.alias("at"), F.col("item_words").alias("kind"), F.col("words").alias("word"), F.col("item_raw").alias("old"), F.col("raw").alias("new"))
+    # words that both values start with, such as the first word of a sentence, are not part of the names
+    values = F.zip_with("item_raw", "raw", lambda old, new: F.regexp_replace(F.concat_ws(" ", old, new), rf"^((?:[^ {JOINT}]+{JOINT})+)([^ ]+) \1", "$2 "))
+    old, new = F.transform(values, lambda v: F.substring_index(v, " ", 1)), F.transform(values, lambda v: F.substring_index(v, " ", -1))
+    cells = F.arrays_zip(places.alias("at"), F.col("item_words").alias("kind"), F.col("words").alias("word"), old.alias("old"), new.alias("new"))
     slots = F.filter(cells, lambda c: _is_slot(c["kind"]) & (c["kind"] == c["word"]))
 
+    def differ(s: Column, c: Column) -> Column:
+        # names of the text around the item may be joined to its first and last word
+        before = (s["at"] == 0) & s["new"].endswith(F.concat(F.lit(JOINT), c["new"]))
+        after = (c["at"] == F.size("item_words") - 1) & c["new"].startswith(F.concat(s["new"], F.lit(JOINT)))
+        return (s["new"] != c["new"]) & ~before & ~after
+
     def step(got: Column, c: Column) -> Column:
         same = c["kind"].eqNullSafe(c["word"])
-        clash = F.exists(slots, lambda s: (s["at"] >= got["start"]) & (s["at"] < c["at"]) & (s["kind"] == c["kind"]) & (s["old"] == c["old"]) & (s["new"] != c["new"]))
+        clash = F.exists(slots, lambda s: (s["at"] >= got["start"]) & (s["at"] < c["at"]) & (s["kind"] == c["kind"]) & (s["old"] == c["old"]) & differ(s, c))
         start = F.when(~same, c["at"] + 1).when(_is_slot(c["kind"]) & clash, c["at"]).otherwise(got["start"])
         run = F.when(same & c["old"].eqNullSafe(c["new"]), got["run"] + 1).otherwise(0)
         return F.struct(
@@ -93,14 +113,8 @@ def _longest_runs() -> Column:
     return F.aggregate(cells, F.struct(*(F.lit(0).alias(n) for n in ("start", "run", "matched", "exact"))), step)
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, work_dir: str, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_run: int = 13
-) -> DataFrame:
-    """One row per text and leaked item: ``matched_words`` in the longest common run, and whether it is ``verbatim``.
-
-    A run counts from ``min_run`` words on, or when it covers a shorter item whole.
-    """
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("t"))
+def _leaks(texts: DataFrame, items: DataFrame, work_dir: str, min_run: int) -> DataFrame:
+    """Leaks (id, item, matched_words, verbatim) of ``items`` (item, t) in ``texts`` (id, t)."""
     items = items.select("item", words_of(without_stops(F.col("t"))).alias("item_raw"), words_of(template_text("t")).alias("item_words")).filter(F.size("item_words") >= MIN_ITEM_WORDS)
     items = materialize(items, f"{work_dir}/items")
     shortest = items.agg(F.min(F.size("item_words"))).first()[0] or min_run
@@ -115,7 +129,6 @@ def find_leaks(
     windows = item_windows(block, F.xxhash64(F.slice("item_words", place + 1, block))).union(item_windows(run, _window_hash("item_words", "item_raw", place, run)))
     windows = materialize(windows, f"{work_dir}/windows")
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).filter(F.col("t").isNotNull())
     words = texts.select("id", words_of(without_stops(F.col("t"))).alias("raw"), words_of(template_text("t")).alias("words")).filter(F.size("words") >= run)
     blocks = words.select("id", F.inline(_block_hashes(run, block)).alias("start", "hash"))
     hits = blocks.join(windows, "hash").select("id", "item", (F.col("start") - F.col("place")).alias("shift")).distinct()
@@ -131,5 +144,21 @@ def find_leaks(
     pairs = pairs.withColumn("runs", _longest_runs()).select("id", "item", "runs.*", F.least(F.lit(min_run), F.size("item_words")).alias("needed"))
     verbatim = F.col("exact") >= F.col("needed")
     pairs = pairs.filter(verbatim | (F.col("matched") >= F.col("needed")))
-    leaks = pairs.groupBy("id", "item").agg(F.max(F.greatest("matched", "exact")).alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
+    return pairs.groupBy("id", "item").agg(F.max(F.greatest("matched", "exact")).alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, work_dir: str, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_run: int = 13
+) -> DataFrame:
+    """One row per text and leaked item: ``matched_words`` in the longest common run, and whether it is ``verbatim``.
+
+    A run counts from ``min_run`` words on, or when it covers a shorter item whole. A value of several words
+    counts as one word where only the search for joined values finds the item.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).filter(F.col("t").isNotNull())
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("t"))
+    plain = _leaks(texts, items, f"{work_dir}/plain", min_run)
+    joined = _leaks(*(rows.withColumn("t", joined_values(F.col("t"))) for rows in (texts, items)), f"{work_dir}/joined", min_run)
+    leaks = plain.union(joined.withColumn("verbatim", F.lit(False)))
+    leaks = leaks.groupBy("id", "item").agg(F.max("matched_words").alias("matched_words"), F.bool_or("verbatim").alias("verbatim"))
     return leaks.withColumnsRenamed({"id": id_col, "item": item_col})

@@ -272,6 +272,12 @@ def test_leak_of_an_item_full_of_names_and_numbers(spark, scratch):
     assert leaked(spark, scratch, item, texts) == {0: True, 1: False}
 
 
+def test_leak_with_values_of_another_word_count(spark, scratch):
+    item = "On the way home from school little Anna counts 5 km of fence posts and paints them all green."
+    texts = [item.replace("Anna", "Mary Ann"), item.replace("5 km", "5km"), item.replace("Anna", "Mary Ann").replace("fence", "stone")]
+    assert leaked(spark, scratch, item, texts) == {0: False, 1: False}
+
+
 #: Addresses, numbers and keys made up for the test.
 PRIVATE = {
     "email": "jo.doe.34@mail7.example.com",
