@@ -3,7 +3,8 @@
 Every text gets two histograms: the share of each character class (lower case, upper case, digits,
 white space, punctuation, symbols, other letters) and the share of each common function word. Both
 are compared with the average histograms of each language by Jensen-Shannon distance; the text is
-judged against the nearest language. Short texts have unreliable histograms, so each comparison
+judged against the nearest language. Languages without a list of function words are a reference for their own
+texts only; texts of a language with too few texts for a reference are not judged by distance. Short texts have unreliable histograms, so each comparison
 applies only from a minimum length on. Simple length and repetition rules come first.
 
 Null and empty texts have no words and fail the length rule. Repeated rows are judged alike.
@@ -146,11 +147,11 @@ def _shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.column_stack([shares, np.clip(1 - shares.sum(axis=1), 0, 1)])
 
 
-def language_references(features: DataFrame, lang_col: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def language_references(features: DataFrame, lang_col: str, min_texts: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Average histograms per language over all rows of ``features`` that pass the simple rules.
 
-    Partial sums leave the executors, one row per language and batch. Only languages with a list of
-    common words count, so the result has a fixed size.
+    Partial sums leave the executors, one row per language and batch. Languages without a list of
+    common words need ``min_texts`` texts; the result has one row per language.
     """
     n_classes = len(CHARACTER_CLASSES) + 2
 
@@ -169,10 +170,11 @@ def language_references(features: DataFrame, lang_col: str) -> dict[str, tuple[n
                     names=["lang", "texts", "sums"],
                 )
 
-    usable = features.filter(F.col(lang_col).isin(list(COMMON_WORDS)) & (F.col("n_words") >= 50) & (5 * F.col("n_repeat_words") <= F.col("n_words")))
+    usable = features.filter(F.col(lang_col).isNotNull() & (F.col("n_words") >= 50) & (5 * F.col("n_repeat_words") <= F.col("n_words")))
     partial = usable.select(lang_col, "classes", "common", "n_words").mapInArrow(run, "lang string, texts long, sums array<double>")
     size = n_classes + len(LEXICON) + 1
     sums = partial.groupBy("lang").agg(F.sum("texts").alias("texts"), *[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(size)])
+    sums = sums.filter(F.col("lang").isin(list(COMMON_WORDS)) | (F.col("texts") >= min_texts))
     found = {}
     for row in sums.collect():
         mean = np.array(row[2:]) / row["texts"]
@@ -204,6 +206,7 @@ def filter_by_divergence(
     max_class_distance: float = 0.27,
     min_words_for_common: int = 100,
     max_total_distance: float = 0.43,
+    min_reference_texts: int = 20,
 ) -> DataFrame:
     """One row per text: its statistics, its distances to the nearest language and the verdict.
 
@@ -213,7 +216,7 @@ def filter_by_divergence(
     for its distance.
     """
     features = materialize(text_features(docs, id_col, text_col, lang_col), work_dir)
-    references = language_references(features, lang_col)
+    references = language_references(features, lang_col, min_reference_texts)
     kept = [id_col, *(f.split()[0] for f in STATISTICS.split(", "))]
 
     def run(batches):
@@ -226,12 +229,15 @@ def filter_by_divergence(
             shares, common = _shares(classes, n_chars), _shares(_matrix(batch.column(len(kept) + 1)), n_words)
             nearest = np.full(batch.num_rows, -1)
             best = np.full((batch.num_rows, 2), np.inf)
-            for i, (of_classes, of_words) in enumerate(references.values()):
-                distances = np.column_stack([jensen_shannon(shares, of_classes), jensen_shannon(common, of_words)])
-                closer = distances.sum(axis=1) < best.sum(axis=1)
-                best[closer], nearest[closer] = distances[closer], i
+            langs = np.array(batch.column(len(kept) + 2).to_pylist(), dtype=object)
+            for i, (name, (of_classes, of_words)) in enumerate(references.items()):
+                own = np.arange(len(langs)) if name in COMMON_WORDS else np.flatnonzero(langs == name)
+                distances = np.column_stack([jensen_shannon(shares[own], of_classes), jensen_shannon(common[own], of_words)])
+                closer = distances.sum(axis=1) < best[own].sum(axis=1)
+                best[own[closer]], nearest[own[closer]] = distances[closer], i
             far = (n_chars >= min_chars_for_classes) & (best[:, 0] > max_class_distance)
             far |= (n_words >= min_words_for_common) & (best.sum(axis=1) > max_total_distance)
+            far &= np.array([name is None or name in references for name in langs], dtype=bool)
             failed = (n_words < min_words) | (100 * repeats > max_repeat_percent * n_words)
             names = np.array([*references, None], dtype=object)
             arrays = [batch.column(i) for i in range(len(kept))]
@@ -242,4 +248,4 @@ def filter_by_divergence(
 
     id_type = dict(features.dtypes)[id_col]
     schema = f"`{id_col}` {id_type}, {STATISTICS}, base_failed boolean, kept boolean, nearest_lang string, class_distance double, word_distance double"
-    return features.select(*kept, "classes", "common").mapInArrow(run, schema)
+    return features.select(*kept, "classes", "common", F.col(lang_col).cast("string")).mapInArrow(run, schema)

@@ -99,6 +99,16 @@ def test_divergence_rejects_symbol_noise(spark, scratch):
     assert {r["doc_id"] for r in result if not r["kept"]} == set(range(60, 65))
 
 
+def test_divergence_keeps_prose_in_other_scripts(spark, scratch):
+    words = "река камень сад дорога вечером тихо идёт человек домой через старый мост".split()
+    texts = [" ".join(RND.choice(words) for _ in range(80)) + "." for _ in range(30)]
+    english = [" ".join(RND.choice("the of and to a in is it that was river stone".split()) for _ in range(80)) for _ in range(30)]
+    rows = [(t, "ru") for t in texts] + [(texts[0], "bg")] + [(t, "en") for t in english] + [("$%& " * 80, "ru")]
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    result = quality_divergence.filter_by_divergence(rows, scratch, max_repeat_percent=1000).collect()
+    assert [r["doc_id"] for r in result if not r["kept"]] == [61]
+
+
 def test_forward_backward_equals_a_plain_recursion():
     rng = np.random.default_rng(0)
     bounds, emissions, transitions = np.array([0, 70, 70, 71, 200]), rng.random((200, 3)) + 0.01, rng.random((3, 3)) + 0.05
