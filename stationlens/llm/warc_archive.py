@@ -110,7 +110,8 @@ def read_records(selected: DataFrame, archive_dir: str, *, max_gap: int = 1 << 1
 
     Entries are dealt out by archive and range of offsets, about ``task_bytes`` of records to a task,
     sorted, and joined into reads of up to ``max_read`` bytes across gaps of up to ``max_gap`` bytes. For a revisit, ``payload_bytes`` and
-    ``payload_digest`` describe the payload that it refers to, and ``payload`` is null.
+    ``payload_digest`` describe the payload that it refers to, and ``payload`` is null. A payload that does not
+    match the length and digest of its record is an error.
     """
     target = qualified(selected.sparkSession, archive_dir)
 
@@ -127,9 +128,11 @@ def read_records(selected: DataFrame, archive_dir: str, *, max_gap: int = 1 << 1
                 for at, length in zip((offsets[lo:hi] - offsets[lo]).tolist(), lengths[lo:hi].tolist()):
                     fields, http, payload = parse_record(zlib.decompress(data[at : at + length], wbits=31))
                     revisit = fields["WARC-Type"] == "revisit"
+                    size, digest = int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix(DIGEST)
+                    if not revisit and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
+                        raise ValueError(f"the payload of {fields['WARC-Record-ID']} in {archive} does not match its header")
                     entries.append((
-                        fields["WARC-Record-ID"][10:-1], fields.get("WARC-Target-URI"), int(http["Content-Length"]),
-                        fields["WARC-Payload-Digest"].removeprefix(DIGEST), fields["WARC-Type"],
+                        fields["WARC-Record-ID"][10:-1], fields.get("WARC-Target-URI"), size, digest, fields["WARC-Type"],
                         fields["WARC-Refers-To"][10:-1] if revisit else None, payload if with_payload and not revisit else None,
                     ))
                 lo = hi

@@ -239,6 +239,17 @@ def test_archives_round_trip(spark, scratch):
     assert warc_archive.read_records(empty, f"{scratch}/b").count() == 0
 
 
+def test_a_damaged_payload_is_an_error(spark, scratch):
+    index = warc_archive.write_archives(spark.createDataFrame([(1, "http://a", "x" * 50)], "page_id long, url string, html string"), f"{scratch}/a", f"{scratch}/w")
+    name = index.first()["archive"]
+    # a record whose payload was changed for the test after its digest was taken
+    record = zlib.compress(warc_archive._record("1", "http://a", b"y" * 50, hashlib.sha256(b"x" * 50).hexdigest(), None), wbits=31)
+    with open(f"{scratch}/a/{name}", "wb") as out:
+        out.write(record)
+    with pytest.raises(Exception, match="does not match its header"):
+        warc_archive.read_records(index.withColumn("length", F.lit(len(record)).cast("long")), f"{scratch}/a").collect()
+
+
 def test_repeats_equal_brute_force(docs, scratch):
     counts = Counter(tuple(w[k : k + 35]) for w in map(words_of, TEXTS) for k in range(len(w) - 34))
     rows = {r["doc_id"]: r for r in repeated_passages.remove_repeats(docs, scratch, with_text=True).collect()}
