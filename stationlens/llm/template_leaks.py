@@ -81,9 +81,10 @@ def _block_hashes(run: int, block: int) -> Column:
     def hashes(place: Column) -> Column:
         window = F.slice("words", place + 1, block)
         wide = F.transform(around(place), lambda p: F.struct(p.alias("place"), _window_hash("words", "raw", p, run).alias("hash")))
-        return F.when(2 * F.size(F.filter(window, _is_bare)) > block, wide).otherwise(F.array(F.struct(place.alias("place"), F.xxhash64(window).alias("hash"))))
+        return F.when(F.length(F.array_join(window, "")) < 2 * block, wide).otherwise(F.array(F.struct(place.alias("place"), F.xxhash64(window).alias("hash"))))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.size("words") - block, F.lit(block)), hashes))
+    # a condition here and not a filter, which would build the words twice
+    return F.when(F.size("words") >= run, F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - block, F.lit(0)), F.lit(block)), hashes)))
 
 
 def _longest_runs() -> Column:
@@ -129,7 +130,9 @@ def _leaks(texts: DataFrame, items: DataFrame, work_dir: str, min_run: int) -> D
     windows = item_windows(block, F.xxhash64(F.slice("item_words", place + 1, block))).union(item_windows(run, _window_hash("item_words", "item_raw", place, run)))
     windows = materialize(windows, f"{work_dir}/windows")
 
-    words = texts.select("id", words_of(without_stops(F.col("t"))).alias("raw"), words_of(template_text("t")).alias("words")).filter(F.size("words") >= run)
+    bare = rf"(?:^|\s)(?:[{NAME}{NUMBER}{UNIT}]\s+){{{run - 1}}}[{NAME}{NUMBER}{UNIT}](?:\s|$)"
+    words = texts.select("id", "t", template_text("t").alias("template"))
+    words = words.select("id", F.when(F.col("template").rlike(bare), words_of(without_stops(F.col("t")))).alias("raw"), words_of("template").alias("words"))
     blocks = words.select("id", F.inline(_block_hashes(run, block)).alias("start", "hash"))
     hits = blocks.join(windows, "hash").select("id", "item", (F.col("start") - F.col("place")).alias("shift")).distinct()
     hits = materialize(hits, f"{work_dir}/hits")
