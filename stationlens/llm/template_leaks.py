@@ -41,8 +41,9 @@ def joined_values(text: Column) -> Column:
 
 def template_text(text: Column) -> Column:
     """``text`` with placeholders for names, numbers and units; the number of words stays the same."""
-    text = F.regexp_replace(text, rf"\p{{Lu}}[\p{{L}}\p{{M}}]*(?:[{JOINT}'’-]\p{{Lu}}[\p{{L}}\p{{M}}]*)*", NAME)
-    text = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
+    # possessive, since a repeated group that may go back takes stack for each repetition
+    text = F.regexp_replace(text, rf"\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:[{JOINT}'’-]\p{{Lu}}[\p{{L}}\p{{M}}]*+)*+", NAME)
+    text = F.regexp_replace(text, r"\d++(?:[.,:/]\d++)*+", NUMBER)
     text = F.regexp_replace(text, rf"(?:0{JOINT}|(?<=0 ?))(?:{UNITS})(?![\p{{L}}\d])", UNIT)
     return without_stops(text)
 
@@ -91,7 +92,7 @@ def _longest_runs() -> Column:
     """Lengths of the longest run with consistent slots (``matched``) and of the longest word-for-word run (``exact``)."""
     places = F.sequence(F.lit(0), F.size("item_words") - 1)
     # words that both values start with, such as the first word of a sentence, are not part of the names
-    values = F.zip_with("item_raw", "raw", lambda old, new: F.regexp_replace(F.concat_ws(" ", old, new), rf"^((?:[^ {JOINT}]+{JOINT})+)([^ ]+) \1", "$2 "))
+    values = F.zip_with("item_raw", "raw", lambda old, new: F.regexp_replace(F.concat_ws(" ", old, new), rf"^([^ ]+{JOINT})([^ ]+) \1", "$2 "))
     old, new = F.transform(values, lambda v: F.substring_index(v, " ", 1)), F.transform(values, lambda v: F.substring_index(v, " ", -1))
     cells = F.arrays_zip(places.alias("at"), F.col("item_words").alias("kind"), F.col("words").alias("word"), old.alias("old"), new.alias("new"))
     slots = F.filter(cells, lambda c: _is_slot(c["kind"]) & (c["kind"] == c["word"]))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -339,3 +340,36 @@ def test_surrogates_are_distinct():
     assert len({surrogates.permute(f"{i:03d}", b"k", "x") for i in range(1000)}) == 1000
     assert len({surrogates.surrogate("ip", f"10.0.{i // 256}.{i % 256}", b"k") for i in range(5000)}) == 5000
     assert len({surrogates.surrogate("card", f"{i:013d}", b"k") for i in range(5000)}) == 5000
+
+
+def test_later_mentions_of_a_name_follow_it(spark):
+    # sentences made up for the test
+    texts = ["Mr John Smith's dog barked. Later Smith left, and Smithson stayed.", "So Smith and John left.", "Dr. Lee met Anna Lee; Lee’s coat"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    first, second, third = (r["text"] for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect())
+    given, family = re.fullmatch(r"Mr (\w+) (\w+)'s dog barked\. Later (?:\w+) left, and Smithson stayed\.", first).groups()
+    assert family != "Smith" and given in surrogates.MALE_NAMES and f"Later {family} left" in first and second == texts[1]
+    assert "Lee" not in third and len(set(re.findall(r"\w+", third)) & {"Dr", "met", "coat"}) == 3
+
+
+def test_long_words_are_searched_in_linear_time(spark):
+    text = "jo@mail.example.com " + "iVBORw0KGgo" * 100_000
+    start = time.monotonic()
+    new, entities = surrogates.Replacer("key").replace(text)
+    assert time.monotonic() - start < 1 and len(entities) == 1 and new.endswith(text[-1_000_000:])
+
+
+def test_every_text_that_the_patterns_match_is_searched(spark):
+    # numbers made up for the test
+    texts = ["+12 (345) 67 89", "(345) 678-9012", "call 345.678.9012", "DE89 ABCD EFGH IJKL", "1.2.3.4", "123-45-6789", "+٣٤ ٥٦٧ ٨٩٠", "Api_Key: abcdefghi", "4111111111111111", "jo@a.de"]
+    replacer = surrogates.Replacer("key")
+    rows = surrogates.replace_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
+    assert sorted(r["text"] for r in rows) == sorted(replacer.replace(t)[0] for t in texts) and not {r["text"] for r in rows} & set(texts)
+    assert replacer.find("order 7536784127813050") == []
+
+
+def test_leaks_in_very_long_runs_of_numbers_and_names(spark, scratch):
+    item = "On the way home from school little Anna counts 5 km of fence posts and paints them all green."
+    numbers, names = ",".join(["12"] * 100_000), "Anna " * 100_000
+    texts = [numbers, names, f"{numbers} {item} {names}", " ".join(["7"] * 100_000)]
+    assert leaked(spark, scratch, item, texts) == {2: True}
