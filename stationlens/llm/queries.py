@@ -1,7 +1,8 @@
 """Corpus jobs over a data folder: each applies one operator to a whole table and returns its result.
 
 A data folder holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as Parquet. Jobs that tokenise use
-the file ``byte_bpe_50k.json`` in the folder named by the environment variable TOKENIZER_DIR.
+the files ``byte_bpe_50k`` (.json and .tiktoken) and ``piece_bpe_32k.model`` in the folder named by the environment
+variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.llm import (
+    byte_bpe,
     language_crf,
     quality_divergence,
     quality_model,
+    ranked_search,
     repeated_passages,
     shingle_join,
     surrogates,
     template_leaks,
+    token_alignment,
     token_files,
     warc_archive,
     window_packing,
@@ -32,8 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -107,3 +111,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, verbatim or with other names and numbers."""
     docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return template_leaks.find_leaks(docs, items, fresh_work_dir(spark, "leaks"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the byte-level token ids of all documents, and of the bytes that these ids decode to."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    tokens = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how common these matches are."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    return token_alignment.alignment_scores(aligned, fresh_work_dir(spark, "alignment"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return ranked_search.rank_texts(docs, items, fresh_work_dir(spark, "search"))
