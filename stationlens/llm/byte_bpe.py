@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,8 +34,8 @@ from stationlens.llm.text_arrays import Block, blocks
 #: Contractions, words, numbers and other runs, each with one space before it, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ids of remembered pieces beyond which a worker starts anew.
-MAX_HELD_IDS = 2_000_000
-BLOCK_BYTES = 1 << 20
+MAX_HELD_IDS = 1_500_000
+BLOCK_BYTES = 1 << 19
 
 
 def byte_letters() -> list[str]:
@@ -44,12 +45,28 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+_LETTERS = dict(enumerate(byte_letters()))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ranks, which are their ids, from lines of base64 text and number."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def spelled(token: bytes) -> str:
+    """A token as the vocabulary spells it."""
+    return token.decode("latin-1").translate(_LETTERS)
+
+
+@lru_cache(maxsize=4)
+def token_bytes(path: str) -> StringTable:
+    """The bytes of each id: its spelling in the vocabulary by the reversed byte table."""
+    names = {rank: spelled(token) for token, rank in read_ranks(path).items()}
+    numbers = {ord(letter): byte for byte, letter in _LETTERS.items()}
+    return StringTable([names.get(i, "").translate(numbers).encode("latin-1") for i in range(max(names, default=-1) + 1)])
+
+
 class ByteBpe:
     """Encodes and decodes whole blocks of text by one rank file."""
 
@@ -65,19 +82,12 @@ class ByteBpe:
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ranks = read_ranks(path)
-        letters = dict(enumerate(byte_letters()))
-
-        def spelled(token: bytes) -> str:
-            return token.decode("latin-1").translate(letters)
-
         # adjoining parts merge whenever they form a token, the lowest rank first
         merges = [(spelled(t[:i]), spelled(t[i:])) for t in sorted(ranks, key=ranks.get) for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.library = Tokenizer(BPE(vocab={spelled(t): r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
         self.library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.split = regex.compile(pattern).findall
-        numbers = {letter: byte for byte, letter in letters.items()}
-        names = (self.library.id_to_token(i) or "" for i in range(max(ranks.values(), default=-1) + 1))
-        self.tokens = StringTable([bytes(map(numbers.get, name)) for name in names])
+        self.tokens = token_bytes(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -147,7 +157,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, *, ids_col: str = "ids") -> D
     place, names = source.columns.index(ids_col), [*source.columns, "decoded"]
 
     def run(batches):
-        table = ByteBpe.of(ranks_path).tokens
+        table = token_bytes(ranks_path)
         for batch in batches:
             column = batch.column(place)
             sizes = np.array(column.value_lengths().fill_null(0), np.int64)

@@ -7,6 +7,9 @@ import hashlib
 import numpy as np
 
 
+CHUNK = 1 << 17
+
+
 class StringTable:
     def __init__(self, strings: list[bytes]):
         self.sizes = np.array([len(s) for s in strings], np.int64)
@@ -15,9 +18,15 @@ class StringTable:
 
     def join(self, numbers: np.ndarray) -> np.ndarray:
         """The bytes of the strings with these numbers, one after another."""
-        sizes = self.sizes[numbers]
-        before = np.cumsum(sizes) - sizes
-        return self.data[np.repeat(self.starts[numbers] - before, sizes) + np.arange(sizes.sum())]
+        out = np.empty(int(self.sizes[numbers].sum()), np.uint8)
+        at = 0
+        for lo in range(0, len(numbers), CHUNK):  # the places of all bytes take far more memory than the bytes
+            part = numbers[lo : lo + CHUNK]
+            sizes = self.sizes[part]
+            ends = np.cumsum(sizes)
+            out[at : at + ends[-1]] = self.data[np.repeat(self.starts[part] - ends + sizes, sizes) + np.arange(ends[-1])]
+            at += int(ends[-1])
+        return out
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
