@@ -30,6 +30,7 @@ from stationlens.llm.byte_bpe import byte_letters
 from stationlens.llm.string_table import StringTable, offsets_of, row_digests
 from stationlens.llm.text_arrays import blocks
 from stationlens.llm.token_ids import TextEncoder
+from stationlens.operators.joins import lookup_join
 from stationlens.session import materialize
 
 BLOCK_BYTES = 1 << 20
@@ -204,15 +205,17 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.join(highest, "b_id").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
 
 
-def alignment_scores(aligned: DataFrame, work_dir: str, *, id_col: str = "doc_id") -> DataFrame:
+def alignment_scores(aligned: DataFrame, work_dir: str, *, id_col: str = "doc_id", max_broadcast_pairs: int = 1_000_000) -> DataFrame:
     """The columns of ``aligned`` but its lists, with ``n_best`` and ``count_sum`` over the links of each text.
 
     ``n_best`` counts links whose pair is the most frequent one of its id of B, and ``count_sum`` adds up the
-    counts of all links. Both tables are stored, so that Spark knows their true sizes when it joins them.
+    counts of all links. More than ``max_broadcast_pairs`` different pairs are joined by a shuffle, in which the
+    texts' ids spread the most frequent ones.
     """
     aligned = materialize(aligned, f"{work_dir}/aligned")
     counts = materialize(link_counts(aligned), f"{work_dir}/counts")
-    links = aligned.select(F.col(id_col).alias("_id"), F.inline("pairs")).join(counts, "pair")
+    links = aligned.select(F.col(id_col).alias("_id"), F.inline("pairs"))
+    links = lookup_join(links, counts, ["pair"], broadcast_small=counts.count() <= max_broadcast_pairs, salt_by=["_id"])
     scores = links.groupBy("_id").agg(F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum"))
     texts = aligned.drop("pairs")
     scored = texts.join(scores, texts[id_col] == scores["_id"], "left").drop("_id")

@@ -124,6 +124,8 @@ def test_alignment_equals_brute_force(docs, scratch):
         assert (r["n_a"], r["n_b"], r["n_groups"], r["n_links"]) == (n_a, n_b, n_groups, len(links)), repr(TEXTS[i])[:80]
         assert r["groups_sha256"] == (hashlib.sha256(shown.encode()).hexdigest() if shown else "")
         assert (r["n_best"], r["count_sum"]) == (sum(counts[x] == highest[x[1]] for x in links), sum(counts[x] for x in links))
+    shuffled = token_alignment.alignment_scores(aligned, f"{scratch}/shuffled", max_broadcast_pairs=0)
+    assert {r["doc_id"]: r for r in shuffled.collect()} == rows
     whole = token_alignment.align_tokens(docs.filter("doc_id = 9"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"), with_groups=True).first()
     assert len(whole["a_groups"]) == len(whole["b_groups"]) == whole["n_groups"] == 1
     assert token_alignment.alignment_scores(aligned.limit(0), f"{scratch}/none").count() == 0
