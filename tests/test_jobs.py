@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows
-from stationlens.plans import batch, batch_job, forecast, graph, graph_sql
+from conftest import assert_same_rows, duck_rows
+from stationlens.plans import batch, batch_job, exports, forecast, graph, graph_sql
 from stationlens.sources.reports import data_files
+from stationlens.sources.tables import read_csv_lines
 
 
 def _csv_rows(spark, path):
@@ -91,3 +92,22 @@ def test_metrics_all_stations(spark, sf_small):
     ranks = [r["pagerank"] for r in every]
     assert ranks == sorted(ranks, reverse=True)
     assert sum(ranks) == pytest.approx(len(every))
+
+
+def test_batch_job_from_csv_folders(spark, sf_small, scratch):
+    """Reports from imported files equal those from the same readings in the stored tables."""
+    lines = read_csv_lines(spark, sf_small).orderBy("file_id", "line_no").collect()
+    os.makedirs(f"{scratch}/m")
+    for number in {r["file_id"] for r in lines}:
+        with open(f"{scratch}/m/{number:05d}.csv", "w") as out:
+            out.writelines(f"{r['line']}\n" for r in lines if r["file_id"] == number)
+    for name in ("stations", "edges"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.csv(f"{scratch}/{name}", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    batch_job.run_csv_batch_job(spark, f"{scratch}/m", f"{scratch}/stations", f"{scratch}/edges", f"{scratch}/tables", f"{scratch}/reports")
+    clean = exports.csv_clean_readings(spark, sf_small)
+    assert_same_rows(batch.clean_readings(spark, f"{scratch}/tables").drop("ingest_seq").collect(), clean.drop("file_id", "line_no").collect())
+    rows = batch_job.read_reports(spark, f"{scratch}/reports")
+    counts = dict(rows.groupBy("report").count().collect())
+    assert counts["station_stats"] == clean.select("station_id").distinct().count() and counts["metrics"] == 2
+    assert counts["propagation"] == graph.graph_vertices(spark, sf_small).count()
+    assert counts.get("anomalies", 0) == (rows.agg(F.sum("anomaly_count")).first()[0] or 0)
