@@ -5,17 +5,22 @@ station (which would put a station's entire history into one task, and one stati
 large share of all readings), each statistic is a grouped aggregation with map-side partial
 aggregation, producing one row per station, joined back to the readings. With a size-checked
 broadcast of those per-station rows the readings are never shuffled for scoring.
+
+The index is linear in the scaled columns, so its mean and deviation follow from the columns' means,
+ranges and covariances. All statistics of a station therefore come from one aggregation of its raw values,
+before any index is known.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.functions import safe_divisor
 from stationlens.operators.features import add_time_features
 from stationlens.operators.joins import lookup_join
 from stationlens.schemas import ENRICHED_COLUMNS, INDEX_WEIGHTS, SCALED_COLUMNS, Z_THRESHOLD
+from stationlens.session import fresh_work_dir, materialize
 
 
 def _salt_columns(df: DataFrame, key: str) -> tuple[str, ...]:
@@ -37,7 +42,11 @@ def minmax_scale(df: DataFrame, key: str = "station_id", broadcast_stats: bool =
     A scaled value is 0.0 when the station's maximum equals its minimum.
     """
     stats = station_scale_stats(df, key)
-    joined = lookup_join(df, stats, [key], "inner", broadcast_stats, salt_by=_salt_columns(df, key))
+    return _scaled(lookup_join(df, stats, [key], "inner", broadcast_stats, salt_by=_salt_columns(df, key)))
+
+
+def _scaled(joined: DataFrame) -> DataFrame:
+    """Scaled columns of rows that have their station's ranges beside them, without the ranges."""
     scaled = {}
     for c, out in SCALED_COLUMNS.items():
         lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
@@ -71,7 +80,11 @@ def zscores(
     for c in columns:
         aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
     stats = df.groupBy(key).agg(*aggs)
-    joined = lookup_join(df, stats, [key], "inner", broadcast_stats, salt_by=_salt_columns(df, key))
+    return _standardised(lookup_join(df, stats, [key], "inner", broadcast_stats, salt_by=_salt_columns(df, key)), columns)
+
+
+def _standardised(joined: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Z-scores of rows that have their station's means and deviations beside them, without these."""
     z = {
         out: (F.col(c) - F.col(f"_mean_{c}")) / safe_divisor(F.col(f"_sd_{c}"))
         for c, out in columns.items()
@@ -89,12 +102,56 @@ def anomaly_flags(df: DataFrame, threshold: float = Z_THRESHOLD, z_columns=("z_p
     return df.withColumn("is_anomaly", F.when(cond, 1).otherwise(0))
 
 
+def station_statistics(clean: DataFrame, key: str = "station_id", weights: dict[str, float] = INDEX_WEIGHTS) -> DataFrame:
+    """Ranges of the scaled columns, and mean and deviation of PM2.5 and of the index, in one aggregation."""
+    columns = list(SCALED_COLUMNS)
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
+    stats = clean.groupBy(key).agg(
+        *(f(c).alias(f"_{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max), ("mean", F.avg), ("var", F.var_pop))),
+        *(F.covar_pop(a, b).alias(f"_cov_{a}_{b}") for a, b in pairs),
+    )
+
+    def factor(c: str) -> Column:
+        """What one unit of ``c`` adds to the index; nothing if the column never changes."""
+        width = F.col(f"_max_{c}") - F.col(f"_min_{c}")
+        return F.when(width > 0, F.lit(weights[SCALED_COLUMNS[c]]) / safe_divisor(width)).otherwise(0.0)
+
+    mean = sum((factor(c) * (F.col(f"_mean_{c}") - F.col(f"_min_{c}")) for c in columns), F.lit(0.0))
+    single = sum((factor(c) * factor(c) * F.col(f"_var_{c}") for c in columns), F.lit(0.0))
+    variance = sum((2 * factor(a) * factor(b) * F.col(f"_cov_{a}_{b}") for a, b in pairs), single)
+    return stats.select(
+        key,
+        *(f"_{m}_{c}" for c in columns for m in ("min", "max")),
+        "_mean_pm25",
+        F.sqrt("_var_pm25").alias("_sd_pm25"),
+        mean.alias("_mean_pollution_index"),
+        # where changes of the columns cancel out and the index stays the same, rounding leaves almost nothing
+        F.when(variance > single * 1e-14, F.sqrt(variance)).otherwise(0.0).alias("_sd_pollution_index"),
+    )
+
+
 def enrich_readings(clean: DataFrame, broadcast_stats: bool = False) -> DataFrame:
-    """Clean rows plus time features, scaled values, index, z-scores and anomaly flags."""
-    scored = anomaly_flags(
-        zscores(
-            pollution_index(minmax_scale(add_time_features(clean), broadcast_stats=broadcast_stats)),
-            broadcast_stats=broadcast_stats,
-        )
+    """Clean rows plus time features, scaled values, index, z-scores and anomaly flags.
+
+    The statistics take one aggregation of the readings and one join back.
+    """
+    stats = station_statistics(clean)
+    joined = lookup_join(add_time_features(clean), stats, ["station_id"], "inner", broadcast_stats, salt_by=("ts",))
+    scored = _standardised(pollution_index(_scaled(joined)), {"pm25": "z_pm25", "pollution_index": "z_pi"})
+    return anomaly_flags(scored).select(*ENRICHED_COLUMNS)
+
+
+def latest_index(clean: DataFrame) -> DataFrame:
+    """Station and pollution index of every reading at the network's latest reading time.
+
+    One aggregation finds each station's ranges and latest reading; it is stored, one row for each station,
+    and only the readings at the latest time of all are scored.
+    """
+    newest = clean.groupBy("station_id").agg(
+        F.max("ts").alias("ts"),
+        *(f(c).alias(f"_{name}_{c}") for c in SCALED_COLUMNS for name, f in (("min", F.min), ("max", F.max))),
+        *(F.max_by(c, "ts").alias(c) for c in SCALED_COLUMNS),
     )
-    return scored.select(*ENRICHED_COLUMNS)
+    newest = materialize(newest, f"{fresh_work_dir(clean.sparkSession, 'latest')}/stations")
+    latest = newest.agg(F.max("ts").alias("ts"))
+    return pollution_index(_scaled(newest.join(F.broadcast(latest), "ts", "left_semi"))).select("station_id", "pollution_index")

@@ -168,7 +168,7 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's pollution index at the network's latest reading time."""
-    return reports.latest_snapshot(load_enriched(spark, data_dir))
+    return scoring.latest_index(cleaning.clean_readings(read_measurements(spark, data_dir)))
 
 
 def batch_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:

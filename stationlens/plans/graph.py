@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.operators import graph, reports
+from stationlens.operators import graph
 from stationlens.operators.joins import estimate_distinct, fits_broadcast
-from stationlens.plans.batch import load_enriched
+from stationlens.plans.batch import latest_snapshot
 from stationlens.sources.tables import read_edges, read_stations
 
 
@@ -69,12 +69,12 @@ def graph_metrics_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station with its pollution index at the latest reading time, or zero."""
     verts = graph.vertices(read_stations(spark, data_dir))
-    return graph.seed_vertices(verts, reports.latest_snapshot(load_enriched(spark, data_dir)))
+    return graph.seed_vertices(verts, latest_snapshot(spark, data_dir))
 
 
 def _diffused(spark: SparkSession, data_dir: str, initial_decay: bool) -> DataFrame:
     verts, valid = load_graph(spark, data_dir)
-    seeds = graph.seed_vertices(verts, reports.latest_snapshot(load_enriched(spark, data_dir)))
+    seeds = graph.seed_vertices(verts, latest_snapshot(spark, data_dir))
     return graph.diffusion(seeds, valid, initial_decay=initial_decay)
 
 

@@ -7,7 +7,7 @@ but before its checkpoint simply merges the same files again.
 
 Every merge writes a new part and then a log entry that lists the parts in effect. A part without an entry, left
 by a job that died while writing, is never read, and readers always see the state of one entry. Parts are
-partitioned by day, so a merge reads only the days that its files touch. Small parts are joined from time to
+partitioned by month, so a merge reads only the keys of the months that its files touch. Small parts are joined from time to
 time. One job at a time may write a history.
 """
 
@@ -29,7 +29,7 @@ from stationlens.sources.csv_folders import read_measurement_files
 
 HISTORY_COLUMNS = CLEAN_COLUMNS[1:]
 _TYPES = dict(MEASUREMENT_FIELDS) | {"ts": T.TimestampType()}
-_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in HISTORY_COLUMNS] + [T.StructField("part", T.StringType()), T.StructField("day", T.DateType())])
+_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in HISTORY_COLUMNS] + [T.StructField("part", T.StringType()), T.StructField("month", T.DateType())])
 
 #: Small parts that are joined to one.
 JOIN_AFTER = 50
@@ -74,19 +74,19 @@ class ReadingHistory:
         """Store rows as a new part; its name, or nothing if there are no rows."""
         name = f"{kind}-{uuid.uuid4().hex}"
         folder = f"{self.folder}/data/part={name}"
-        # adaptive execution splits days that are too large for one task and puts small ones together
-        rows.select(*HISTORY_COLUMNS, "day").hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        # adaptive execution splits months that are too large for one task and puts small ones together
+        rows.select(*HISTORY_COLUMNS, "month").hint("rebalance", "month").write.partitionBy("month").parquet(folder)
         filled = any("=" in f.getPath().getName() for f in self._files.listStatus(self._path(folder)))
         return [name] if filled else []
 
     def merge(self, readings: DataFrame, order_by: Sequence[str]) -> None:
         """Add the first reading, in the order of ``order_by``, of every pair that the history lacks."""
         keyed = readings.where(F.col("ts").isNotNull() & F.col("station_id").isNotNull())
-        first = dedupe_readings(keyed, DEDUPE_KEYS, order_by).withColumn("day", utc_date("ts")).persist()
+        first = dedupe_readings(keyed, DEDUPE_KEYS, order_by).withColumn("month", F.trunc(utc_date("ts"), "month")).persist()
         try:
             parts = self.parts()
-            days = [r[0] for r in first.select("day").distinct().collect()]
-            known = self._rows(parts).where(F.col("day").isin(days)).select(*DEDUPE_KEYS)
+            months = [r[0] for r in first.select("month").distinct().collect()]
+            known = self._rows(parts).where(F.col("month").isin(months)).select(*DEDUPE_KEYS)
             parts += self._write(first.join(known, list(DEDUPE_KEYS), "left_anti"), "new")
         finally:
             first.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from stationlens.plans import batch, batch_sql
@@ -108,3 +110,19 @@ def test_salted_statistics_join_matches_broadcast(spark, sf_small):
     from conftest import assert_same_rows
 
     assert_same_rows(salted.collect(), broadcast.collect())
+
+
+def test_statistics_take_one_aggregation(spark, sf_small):
+    """Scoring groups the readings once, and a station whose readings never change scores 0."""
+    from stationlens.operators import scoring
+
+    plan = batch.enriched_readings(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
+    rows = [(i, s, dt.datetime(2024, 1, 1, i), "L", 400.0 + i * k, 10.0, 40.0, 50.0 - i * k, 9.0, 1, 0, 0) for i in range(3) for s, k in (("still", 0), ("moving", 1))]
+    clean = spark.createDataFrame(rows, "ingest_seq long, station_id string, ts timestamp, line_id string, co2 double, pm25 double, noise_db double, humidity double, temp_c double, passenger_traffic int, is_holiday int, event_level int")
+    found = scoring.enrich_readings(clean).orderBy("station_id", "ts").collect()
+    index = [0.05, 0.2, 0.35]  # 0.35 for the rising CO2 and 0.05 for the falling humidity
+    deviation = (2 * 0.15**2 / 3) ** 0.5
+    assert [r["pollution_index"] for r in found] == pytest.approx(index + [0.0] * 3)
+    assert [r["z_pi"] for r in found] == pytest.approx([(x - 0.2) / deviation for x in index] + [0.0] * 3)
+    assert {(r["station_id"], r["pollution_index"]) for r in scoring.latest_index(clean).collect()} == {("moving", found[2]["pollution_index"]), ("still", 0.0)}

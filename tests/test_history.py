@@ -68,7 +68,7 @@ def test_stop_between_merge_and_commit(spark, scratch, history, monkeypatch):
     # as if the job had stopped right after the last merge
     for path in glob.glob(f"{scratch}/chk/commits/*1") + glob.glob(f"{scratch}/chk/commits/.1.crc"):
         os.remove(path)
-    os.makedirs(f"{history.folder}/data/part=new-unfinished/day=2026-01-01")
+    os.makedirs(f"{history.folder}/data/part=new-unfinished/month=2026-01-01")
     run(spark, scratch, history)
     assert shown(history) == before
     put_file(f"{scratch}/landing", 2, FILES[2])
