@@ -13,7 +13,6 @@ time. One job at a time may write a history.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
@@ -26,6 +25,7 @@ from stationlens.functions import utc_date
 from stationlens.operators.cleaning import DEDUPE_KEYS, dedupe_readings, drop_incomplete, fill_defaults
 from stationlens.schemas import CLEAN_COLUMNS, MEASUREMENT_FIELDS
 from stationlens.sources.csv_folders import read_measurement_files
+from stationlens.streaming.ledger import Ledger
 
 HISTORY_COLUMNS = CLEAN_COLUMNS[1:]
 _TYPES = dict(MEASUREMENT_FIELDS) | {"ts": T.TimestampType()}
@@ -43,26 +43,16 @@ class ReadingHistory:
         self.spark, self.folder = spark, folder.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _entries(self) -> list[str]:
-        log = self._path(f"{self.folder}/log")
-        found = self._files.listStatus(log) if self._files.exists(log) else []
-        return sorted(f.getPath().getName() for f in found if f.getPath().getName().isdigit())
+        self.log = Ledger(spark, f"{self.folder}/log")
 
     def parts(self) -> list[str]:
         """Names of the parts in effect, oldest first."""
-        entries = self._entries()
-        return json.loads(self.spark.read.text(f"{self.folder}/log/{entries[-1]}").first()[0]) if entries else []
+        last = self.log.last()
+        return self.log.read(last) if last is not None else []
 
     def _log(self, parts: list[str]) -> None:
-        entries = self._entries()
-        number = int(entries[-1]) + 1 if entries else 0
-        draft, entry = (self._path(f"{self.folder}/log/{name}") for name in (f"draft-{uuid.uuid4().hex}", f"{number:012d}"))
-        out = self._files.create(draft)
-        out.writeBytes(json.dumps(parts))
-        out.close()
-        if not self._files.rename(draft, entry):
-            raise RuntimeError(f"another job has written {entry}")
+        last = self.log.last()
+        self.log.add(0 if last is None else last + 1, parts)
 
     def _rows(self, parts: list[str]) -> DataFrame:
         if not parts:

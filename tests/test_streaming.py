@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 import re
@@ -18,7 +19,7 @@ from stationlens.plans import streaming as stream_plans
 from stationlens.plans import streaming_sql
 from stationlens.sources.tables import read_stream_table
 from stationlens.streaming import job as job_mod
-from stationlens.streaming import scoring
+from stationlens.streaming import late, scoring
 
 TIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
 DEFAULTS = {"co2": 420.0, "noise_db": 40.0, "humidity": 50.0, "temp_c": 15.0,
@@ -258,3 +259,23 @@ def test_latest_board_follows_the_newest_reading_of_each_station(spark, sf_small
     for station, (ts, pm25) in board.items():
         newest = max(t for t, _ in readings[station])
         assert ts == newest and (ts, pm25) in readings[station]
+
+
+def test_late_records_appear_with_their_file(spark, scratch):
+    """Files come one by one, the job stops after each, and no file is read twice."""
+    files = [
+        [("a", "2024-01-01 00:00:00", 1.0), ("a", "2024-01-01 04:00:00", 3.0)],
+        [("a", "2024-01-01 02:00:00", 9.0), ("a", "2024-01-01 02:00:01", 4.0), (None, None, 1.0)],
+        [("b", "2024-01-01 00:30:00", 5.0), (None, "2024-01-01 09:00:00", 5.0)],
+        [("b", "2024-01-01 06:30:00", 5.0)],
+    ]
+    seen = []
+    for number, rows in enumerate(files):
+        _write_files(spark, f"{scratch}/landing", [[]] * number + [rows])
+        for path in glob.glob(f"{scratch}/landing/*.parquet"):
+            if number == 2 and os.path.getsize(path) and os.path.basename(path) in seen:
+                open(path, "w").close()  # emptied for the test: reading it again would fail
+        seen = [os.path.basename(p) for p in glob.glob(f"{scratch}/landing/*.parquet")]
+        job_mod.await_all([late.start_late_feed(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/chk", files_per_batch=1)])
+        found = sorted((r["batch_id"], r["ts"].hour, r["watermark"].hour) for r in late.late_records_of(spark, f"{scratch}/out").collect())
+        assert found == [(1, 2, 2), (2, 0, 2), (3, 6, 7)][:number]
