@@ -4,16 +4,21 @@ algorithms over them: degree, PageRank and value diffusion.
 Vertices are the distinct registered station ids, compared exactly. Iterations are DataFrame
 joins and grouped sums, one linear chain per round (each round reads the previous round once),
 with the state written to the shared checkpoint folder every few rounds, which cuts the lineage
-so plans stay small and a lost executor recomputes at most a few rounds.
+so plans stay small and a lost executor recomputes at most a few rounds. The links are stored in
+buckets by sender once, so a round moves vertex values and partial sums, never the links; a sender
+with very many links has them in several parts, each of which receives a copy of its value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stationlens.session import fresh_work_dir, materialize
+from stationlens.operators.joins import lookup_join
+from stationlens.session import fresh_work_dir, materialize, stored_in_buckets
 
 EDGE_COLUMNS = ["src_station_id", "dst_station_id", "distance_m", "line_id"]
 
@@ -21,6 +26,7 @@ PAGERANK_RESET = 0.15
 PAGERANK_TOL = 1e-4
 DIFFUSION_ALPHA = 0.7
 DIFFUSION_ROUNDS = 5
+LINKS_PER_PART = 1_000_000
 
 
 def vertices(stations: DataFrame) -> DataFrame:
@@ -65,6 +71,59 @@ def degree(valid: DataFrame) -> DataFrame:
     return ends.groupBy("station_id").agg(F.count(F.lit(1)).cast("double").alias("degree"))
 
 
+@contextmanager
+def stored_links(
+    values: DataFrame, links: DataFrame, work: str, shared: bool, links_per_part: int = LINKS_PER_PART
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Links from ``station_id`` to ``_to`` stored by sender, and the vertex ``values`` ready to be sent.
+
+    A link that occurs several times is one row with the weight ``_w``, divided by all links of its sender if
+    ``shared``. Every vertex also has a weightless link to itself, which brings its own value along, so that a
+    round reads the previous values once and yields every vertex. Vertices are those in ``values``.
+    """
+    repeats = links.groupBy("station_id", "_to").agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    repeats = materialize(repeats, f"{work}/repeats")
+    sizes = repeats.groupBy("station_id").agg(
+        F.sum("_w").alias("_sent"), F.ceil(F.count(F.lit(1)) / F.lit(links_per_part)).cast("int").alias("_parts")
+    )
+    senders = materialize(
+        values.join(sizes, "station_id", "left").select(
+            "station_id", "value", "_sent", F.coalesce("_parts", F.lit(1)).alias("_parts")
+        ),
+        f"{work}/senders",
+    )
+    outgoing = lookup_join(repeats, senders.drop("value"), ["station_id"], salt_by=["_to"]).select(
+        "station_id",
+        F.pmod(F.xxhash64("_to"), "_parts").cast("int").alias("_part"),
+        "_to",
+        (F.col("_w") / F.col("_sent") if shared else F.col("_w")).alias("_w"),
+        F.lit(None).cast("int").alias("_parts"),
+    )
+    own = senders.select(
+        "station_id", F.lit(0).alias("_part"), F.col("station_id").alias("_to"), F.lit(0.0).alias("_w"), "_parts"
+    )
+    buckets = 1 + repeats.count() // links_per_part
+    with stored_in_buckets(outgoing.unionByName(own), f"{work}/links", ["station_id", "_part"], buckets) as stored:
+        yield stored, senders.drop("_sent")
+
+
+def received(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Per vertex: weighted sum ``_sum`` and weight ``_weight`` of the values sent to it, and its ``_own`` value."""
+    sent = values.select(
+        "station_id", "value", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
+    )
+    return (
+        links.join(sent, ["station_id", "_part"])
+        .groupBy(F.col("_to").alias("station_id"))
+        .agg(
+            F.sum(F.col("value") * F.col("_w")).alias("_sum"),
+            F.sum("_w").alias("_weight"),
+            F.max(F.when(F.col("_parts").isNotNull(), F.col("value"))).alias("_own"),
+            F.max("_parts").alias("_parts"),
+        )
+    )
+
+
 def pagerank(
     verts: DataFrame,
     valid: DataFrame,
@@ -73,6 +132,7 @@ def pagerank(
     num_iter: int | None = None,
     max_iter: int = 500,
     checkpoint_interval: int = 5,
+    links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
     """Unweighted PageRank over the directed edge rows, rescaled to sum to the vertex count.
 
@@ -84,55 +144,26 @@ def pagerank(
     and edge distances play no part.
     """
     work = fresh_work_dir(verts.sparkSession, "pagerank")
-    out_links = (
-        valid.groupBy("src_station_id")
-        .agg(F.count(F.lit(1)).alias("_outdeg"))
-        .join(valid.select("src_station_id", "dst_station_id"), "src_station_id")
-        .select(
-            F.col("src_station_id").alias("station_id"),
-            F.col("dst_station_id").alias("_to"),
-            (F.lit(1.0) / F.col("_outdeg")).alias("_w"),
-            F.lit(False).alias("_self"),
-        )
-    )
-    ids = verts.select("station_id")
-    # Every vertex also sends itself a zero-weight row carrying its current rank, so each round
-    # reads the previous ranks once and yields every vertex, with or without in-edges.
-    links = materialize(
-        out_links.unionByName(
-            ids.select("station_id", F.col("station_id").alias("_to"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self"))
-        ),
-        f"{work}/links",
-    )
-    ranks = ids.withColumn("rank", F.lit(reset))
+    starts = verts.select("station_id", F.lit(reset).alias("value"))
+    out_links = valid.select(F.col("src_station_id").alias("station_id"), F.col("dst_station_id").alias("_to"))
     rounds = num_iter if num_iter is not None else max_iter
-    for i in range(1, rounds + 1):
-        summed = (
-            links.join(ranks, "station_id")
-            .groupBy(F.col("_to").alias("station_id"))
-            .agg(
-                F.sum(F.col("rank") * F.col("_w")).alias("_s"),
-                F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),
+    with stored_links(starts, out_links, work, shared=True, links_per_part=links_per_part) as (links, ranks):
+        for i in range(1, rounds + 1):
+            ranks = received(links, ranks).select(
+                "station_id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("_sum")).alias("value"), "_own", "_parts"
             )
-        )
-        step = summed.select(
-            "station_id",
-            (F.lit(reset) + F.lit(1.0 - reset) * F.col("_s")).alias("rank"),
-            "_prev",
-        ).withColumn("_delta", F.abs(F.col("rank") - F.col("_prev")))
-        written = i == rounds or (checkpoint_interval and i % checkpoint_interval == 0)
-        if written:
-            step = materialize(step, f"{work}/ranks-{i}")
-        ranks = step.select("station_id", "rank")
-        if written and num_iter is None and tol is not None:
-            worst = step.agg(F.max("_delta")).first()[0]
-            if worst is None or worst < tol:
-                break
-            if i == rounds:
-                raise RuntimeError(f"ranks still move by {worst} after {rounds} rounds; raise max_iter")
-    totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
+            if i < rounds and not (checkpoint_interval and i % checkpoint_interval == 0):
+                continue
+            ranks = materialize(ranks, f"{work}/ranks-{i}")
+            if num_iter is None and tol is not None:
+                worst = ranks.agg(F.max(F.abs(F.col("value") - F.col("_own")))).first()[0]
+                if worst is None or worst < tol:
+                    break
+                if i == rounds:
+                    raise RuntimeError(f"ranks still move by {worst} after {rounds} rounds; raise max_iter")
+    totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s")).first()
     scale = (totals["n"] / totals["s"]) if totals["s"] else 1.0
-    return ranks.select("station_id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
+    return ranks.select("station_id", (F.col("value") * F.lit(scale)).alias("pagerank"))
 
 
 def graph_metrics(degrees: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -166,6 +197,7 @@ def diffusion(
     rounds: int = DIFFUSION_ROUNDS,
     initial_decay: bool = False,
     checkpoint_interval: int = 5,
+    links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
     """Spread vertex values over the network: ``x' = alpha x + (1 - alpha) mean(messages)``.
 
@@ -174,41 +206,18 @@ def diffusion(
     first, the damping of a message-passing run that applies an initial empty message.
     """
     work = fresh_work_dir(seeds.sparkSession, "diffusion")
-    seeds = materialize(seeds, f"{work}/seeds")
-    # Each edge row sends a message both ways; every vertex also sends itself its own value, so a
-    # round reads the previous values once and yields every vertex.
-    pairs = (
-        valid.select(F.col("dst_station_id").alias("_to"), F.col("src_station_id").alias("station_id"))
-        .unionByName(
-            valid.select(F.col("src_station_id").alias("_to"), F.col("dst_station_id").alias("station_id"))
-        )
-        .withColumn("_self", F.lit(False))
-        .unionByName(seeds.select(F.col("station_id").alias("_to"), "station_id", F.lit(True).alias("_self")))
+    starts = seeds.select("station_id", (F.col("seed") * F.lit(alpha if initial_decay else 1.0)).alias("value"))
+    ends = F.array(
+        F.struct(F.col("src_station_id").alias("station_id"), F.col("dst_station_id").alias("_to")),
+        F.struct(F.col("dst_station_id").alias("station_id"), F.col("src_station_id").alias("_to")),
     )
-    pairs = materialize(pairs, f"{work}/messages")
-    factor = alpha if initial_decay else 1.0
-    x = seeds.select("station_id", (F.col("seed") * F.lit(factor)).alias("x"))
-    for i in range(1, rounds + 1):
-        agg = (
-            pairs.join(x, "station_id")
-            .groupBy(F.col("_to").alias("station_id"))
-            .agg(
-                F.sum(F.when(~F.col("_self"), F.col("x"))).alias("_ms"),
-                F.count(F.when(~F.col("_self"), F.lit(1))).alias("_mc"),
-                F.max(F.when(F.col("_self"), F.col("x"))).alias("_own"),
-            )
-        )
-        x = agg.select(
-            "station_id",
-            F.when(
-                F.col("_mc") > 0,
-                F.lit(alpha) * F.col("_own") + F.lit(1.0 - alpha) * (F.col("_ms") / F.col("_mc")),
+    both_ways = valid.select(F.inline(ends))
+    mixed = F.lit(alpha) * F.col("_own") + F.lit(1.0 - alpha) * (F.col("_sum") / F.col("_weight"))
+    with stored_links(starts, both_ways, work, shared=False, links_per_part=links_per_part) as (links, x):
+        for i in range(1, rounds + 1):
+            x = received(links, x).select(
+                "station_id", F.when(F.col("_weight") > 0, mixed).otherwise(F.col("_own")).alias("value"), "_parts"
             )
-            .otherwise(F.col("_own"))
-            .alias("x"),
-        )
-        if checkpoint_interval and i % checkpoint_interval == 0 and i < rounds:
-            x = materialize(x, f"{work}/values-{i}")
-    return x.select("station_id", F.col("x").alias("pi_after")).orderBy(
-        F.desc("pi_after"), F.asc("station_id")
-    )
+            if i == rounds or (checkpoint_interval and i % checkpoint_interval == 0):
+                x = materialize(x, f"{work}/values-{i}")
+    return x.select("station_id", F.col("value").alias("pi_after")).orderBy(F.desc("pi_after"), F.asc("station_id"))

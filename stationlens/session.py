@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +73,19 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored_in_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """``df`` written to ``path`` in ``buckets`` by ``keys``, as a table that lasts as long as the context.
+
+    Repeated joins on ``keys`` read the rows where they are and shuffle the other side only. The table's
+    entry in the catalogue goes at the end; its files stay with the folder that this run owns.
+    """
+    spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, *keys)  # one file a bucket
+    rows.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name, format="parquet")
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"drop table {name}")

@@ -132,3 +132,43 @@ def test_pagerank_near_fixed_point(spark, sf_mid):
     assert {r["station_id"]: r["degree"] for r in metrics} == degrees
     ranks = [r["pagerank"] for r in metrics]
     assert ranks == sorted(ranks, reverse=True)
+
+
+@pytest.fixture(scope="module")
+def star(spark):
+    """A hub with a link to each of 300 stations, two of them repeated, and links back from every third."""
+    pairs = [("hub", f"s{i}") for i in range(300)] + [("hub", "s0"), ("hub", "s1")] + [(f"s{i}", "hub") for i in range(0, 300, 3)]
+    verts = spark.createDataFrame([("hub",)] + [(f"s{i}",) for i in range(300)], "station_id string")
+    return verts, spark.createDataFrame(pairs, "src_station_id string, dst_station_id string")
+
+
+def test_hub_links_in_parts(star):
+    """Splitting the links of busy stations changes no result."""
+    verts, valid = star
+    whole, parts = (as_dict(graph.pagerank(verts, valid, num_iter=7, links_per_part=n), "pagerank") for n in (10**6, 20))
+    assert parts == pytest.approx(whole)
+    seeds = verts.selectExpr("station_id", "double(length(station_id)) as seed")
+    whole, parts = (as_dict(graph.diffusion(seeds, valid, links_per_part=n), "pi_after") for n in (10**6, 20))
+    assert parts == pytest.approx(whole)
+
+
+def test_rounds_leave_links_in_place(spark, star, scratch):
+    """Beyond the broadcast size a round shuffles vertex values to the links, not the links."""
+    verts, valid = star
+    links = valid.selectExpr("src_station_id as station_id", "dst_station_id as _to")
+    values = verts.selectExpr("station_id", "1.0d as value")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        with graph.stored_links(values, links, scratch, shared=True, links_per_part=20) as (stored, ranks):
+            plan = graph.received(stored, ranks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    join = next(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
+    to_links = plan.splitlines()[join + 1 :]
+    first_scan = next(i for i, line in enumerate(to_links) if "FileScan" in line)
+    assert "Bucketed: true" in to_links[first_scan]
+    assert not any("Exchange" in line for line in to_links[:first_scan])
