@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows
 from stationlens.plans import batch, batch_job, exports, forecast, graph, graph_sql
-from stationlens.sources.reports import data_files
+from stationlens.sources.reports import data_files, write_report
 from stationlens.sources.tables import read_csv_lines
 
 
@@ -111,3 +111,29 @@ def test_batch_job_from_csv_folders(spark, sf_small, scratch):
     assert counts["station_stats"] == clean.select("station_id").distinct().count() and counts["metrics"] == 2
     assert counts["propagation"] == graph.graph_vertices(spark, sf_small).count()
     assert counts.get("anomalies", 0) == (rows.agg(F.sum("anomaly_count")).first()[0] or 0)
+
+
+def test_failed_run_leaves_published_reports(spark, scratch, monkeypatch):
+    """Readers keep seeing the last finished set while a run writes, and after it failed midway."""
+    monkeypatch.setattr(batch_job, "REPORT_FILES", {n: (n, "run int") for n in ("first", "second")})
+
+    def write(run, fail=False):
+        def fill(folder):
+            for name in ("first", "second"):
+                write_report(spark.createDataFrame([(run,)], "run int"), f"{folder}/{name}")
+                if fail:
+                    raise OSError("stopped")
+            return {"first": 1, "second": 1}
+        return fill
+
+    def seen():
+        return sorted(tuple(r) for r in batch_job.read_reports(spark, scratch).collect())
+
+    with pytest.raises(FileNotFoundError):
+        seen()
+    batch_job.publish_set(spark, scratch, write(1))
+    with pytest.raises(OSError):
+        batch_job.publish_set(spark, scratch, write(2, fail=True))
+    assert seen() == [("first", 1), ("second", 1)]
+    batch_job.publish_set(spark, scratch, write(3))
+    assert seen() == [("first", 3), ("second", 3)]
