@@ -12,15 +12,17 @@ The result equals a per-station ordered window, however large one station is.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlens.operators.joins import lookup_join
+from stationlens.functions import utc_date
+from stationlens.operators.joins import fits_broadcast, lookup_join
 from stationlens.schemas import FORECAST_FEATURES
 from stationlens.session import fresh_work_dir, materialize
 
@@ -161,8 +163,11 @@ def station_index(rows: DataFrame) -> DataFrame:
 
 def with_station_index(rows: DataFrame, index: DataFrame) -> DataFrame:
     """``rows`` with ``station_idx``; a station that ``index`` lacks gets the number after the last."""
-    unseen = F.lit(float(index.count()))
-    return rows.join(index.select("station_id", "station_idx"), "station_id", "left").withColumn("station_idx", F.coalesce("station_idx", unseen))
+    stations = index.count()
+    others = [c for c in rows.columns if c != "station_id"]
+    numbers = index.select("station_id", "station_idx")
+    found = lookup_join(rows, numbers, ["station_id"], "left", broadcast_small=fits_broadcast(stations), salt_by=others)
+    return found.withColumn("station_idx", F.coalesce("station_idx", F.lit(float(stations))))
 
 
 def one_hot_positions(verts: DataFrame, index: DataFrame) -> DataFrame:
@@ -176,25 +181,35 @@ def one_hot_positions(verts: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def encoding_stages(feature_cols: list[str] = FORECAST_FEATURES) -> list:
-    """One-hot encoding of ``station_idx`` (all zeros for stations not seen in fitting), and assembly."""
-    encoder = OneHotEncoder(inputCol="station_idx", outputCol="station_ohe", handleInvalid="keep", dropLast=True)
+def encoding_stages(feature_cols: list[str] = FORECAST_FEATURES, station_width: int | None = None) -> list:
+    """One-hot encoding of ``station_idx`` (all zeros for stations not seen in fitting), and assembly.
+
+    With ``station_width`` stations share that many positions by a hash of their id, so that the size of a
+    feature vector, and what fitting holds for each row, does not grow with the network.
+    """
+    if station_width is None:
+        encoder = OneHotEncoder(inputCol="station_idx", outputCol="station_ohe", handleInvalid="keep", dropLast=True)
+    else:
+        encoder = FeatureHasher(inputCols=["station_id"], outputCol="station_ohe", numFeatures=station_width)
     assembler = VectorAssembler(inputCols=list(feature_cols) + ["station_ohe"], outputCol="features")
     return [encoder, assembler]
 
 
 @dataclass(frozen=True)
 class FittedStages:
-    """A fitted pipeline with the station numbers it was fitted on."""
+    """A fitted pipeline with the station numbers it was fitted on, if it uses any."""
 
-    index: DataFrame
+    index: DataFrame | None
     model: PipelineModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(with_station_index(rows, self.index))
+        return self.model.transform(rows if self.index is None else with_station_index(rows, self.index))
 
 
-def fit_stages(stages: list, rows: DataFrame) -> FittedStages:
+def fit_stages(stages: list, rows: DataFrame, numbered: bool = True) -> FittedStages:
+    """Fit ``stages`` on ``rows``, which get a ``station_idx`` first if ``numbered``."""
+    if not numbered:
+        return FittedStages(None, Pipeline(stages=stages).fit(rows))
     index = station_index(rows)
     return FittedStages(index, Pipeline(stages=stages).fit(with_station_index(rows, index)))
 
@@ -206,15 +221,18 @@ def assemble_features(fit_rows: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_forecaster(train: DataFrame, kind: str, seed: int = SEED) -> FittedStages:
-    """Fit the encoding and a random forest (``'rf'``) or boosted trees (``'gbt'``)."""
+def fit_forecaster(train: DataFrame, kind: str, seed: int = SEED, station_width: int | None = None) -> FittedStages:
+    """Fit the encoding and a random forest (``'rf'``) or boosted trees (``'gbt'``).
+
+    Networks of many thousand stations need a ``station_width``; see ``encoding_stages``.
+    """
     if kind == "rf":
         regressor = RandomForestRegressor(labelCol="label", featuresCol="features", seed=seed, **RANDOM_FOREST_PARAMS)
     elif kind == "gbt":
         regressor = GBTRegressor(labelCol="label", featuresCol="features", seed=seed, **GBT_PARAMS)
     else:
         raise ValueError(f"unknown forecaster {kind!r}")
-    return fit_stages([*encoding_stages(), regressor], train)
+    return fit_stages([*encoding_stages(station_width=station_width), regressor], train, numbered=station_width is None)
 
 
 def predict(model: FittedStages, rows: DataFrame) -> DataFrame:
@@ -251,6 +269,41 @@ def forecast_next(
     )
 
 
+def time_of_share(rows: DataFrame, share: float) -> Column:
+    """The earliest ``ts`` with at least ``share`` of all rows at or before it, as a constant; NULL without rows.
+
+    Rows are counted by day first, then by time within the day that holds the answer.
+    """
+    days = sorted(rows.groupBy(utc_date("ts").alias("day")).count().collect())
+    needed, before = share * sum(n for _, n in days), 0
+    for day, n in days:
+        if before + n >= needed:
+            break
+        before += n
+    else:
+        return F.lit(None).cast("timestamp")
+    times = rows.where(utc_date("ts") == F.lit(day)).groupBy("ts").count()
+    reached = times.withColumn("_n", F.sum("count").over(Window.orderBy("ts")) + F.lit(before))
+    return F.timestamp_micros(F.lit(reached.where(F.col("_n") >= F.lit(needed)).agg(F.min(F.unix_micros("ts"))).first()[0]))
+
+
+def backtest(train: DataFrame, later: DataFrame, kinds: dict[str, str], station_width: int | None = None) -> DataFrame:
+    """Errors per model and month over the ``later`` examples of forecasters fitted once on ``train``.
+
+    ``kinds`` maps forecasters to the names to report. ``persistence_mae`` is the error of expecting the
+    previous reading again.
+    """
+    error = F.col("prediction") - F.col("label")
+    found = []
+    for kind, name in kinds.items():
+        rows = fit_forecaster(train, kind, station_width=station_width).transform(later)
+        found.append(rows.groupBy(F.lit(name).alias("model"), F.trunc(utc_date("ts"), "month").alias("month")).agg(
+            F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+            F.avg(F.abs(F.col("pm25_lag1") - F.col("label"))).alias("persistence_mae"),
+        ))
+    return reduce(DataFrame.unionByName, found)
+
+
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: ``n, rmse, mae, r2`` of ``prediction`` against ``label``, in one aggregation."""
     err = F.col(label) - F.col(prediction)

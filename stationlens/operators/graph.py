@@ -65,6 +65,15 @@ def invalid_edges(edges: DataFrame, verts: DataFrame, broadcast_vertices: bool =
     )
 
 
+def both_ways(valid: DataFrame) -> DataFrame:
+    """Each edge row twice, from ``station_id`` to ``_to``: once from either end."""
+    ends = F.array(
+        F.struct(F.col("src_station_id").alias("station_id"), F.col("dst_station_id").alias("_to")),
+        F.struct(F.col("dst_station_id").alias("station_id"), F.col("src_station_id").alias("_to")),
+    )
+    return valid.select(F.inline(ends))
+
+
 def degree(valid: DataFrame) -> DataFrame:
     """In-edges plus out-edges per vertex with at least one edge, as a double; a self-loop counts 2."""
     ends = valid.select(F.explode(F.array("src_station_id", "dst_station_id")).alias("station_id"))
@@ -207,13 +216,8 @@ def diffusion(
     """
     work = fresh_work_dir(seeds.sparkSession, "diffusion")
     starts = seeds.select("station_id", (F.col("seed") * F.lit(alpha if initial_decay else 1.0)).alias("value"))
-    ends = F.array(
-        F.struct(F.col("src_station_id").alias("station_id"), F.col("dst_station_id").alias("_to")),
-        F.struct(F.col("dst_station_id").alias("station_id"), F.col("src_station_id").alias("_to")),
-    )
-    both_ways = valid.select(F.inline(ends))
     mixed = F.lit(alpha) * F.col("_own") + F.lit(1.0 - alpha) * (F.col("_sum") / F.col("_weight"))
-    with stored_links(starts, both_ways, work, shared=False, links_per_part=links_per_part) as (links, x):
+    with stored_links(starts, both_ways(valid), work, shared=False, links_per_part=links_per_part) as (links, x):
         for i in range(1, rounds + 1):
             x = received(links, x).select(
                 "station_id", F.when(F.col("_weight") > 0, mixed).otherwise(F.col("_own")).alias("value"), "_parts"

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlens.functions import safe_divisor
+from stationlens.functions import safe_divisor, utc_date
+from stationlens.operators.cleaning import PM25_SENTINEL
+from stationlens.operators.graph import both_ways
 from stationlens.schemas import Z_THRESHOLD
 
 # Rank error of the approximate percentile is about n / PERCENTILE_ACCURACY rows.
@@ -67,6 +69,37 @@ def line_hour_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def commuter_exposure(readings: DataFrame) -> DataFrame:
+    """PM2.5 that passengers of each line meet in each rush hour: a mean weighted by passengers.
+
+    Needs the ``hour`` and ``is_peak_hour`` features. Readings without passengers or with the sentinel value
+    carry no weight; readings without a line form a line of their own.
+    """
+    travelled = readings.where((F.col("is_peak_hour") == 1) & (F.col("passenger_traffic") > 0) & (F.col("pm25") != PM25_SENTINEL))
+    totals = travelled.groupBy("line_id", "hour").agg(
+        F.sum("passenger_traffic").alias("passengers"), F.sum(F.col("pm25") * F.col("passenger_traffic")).alias("_met")
+    )
+    return totals.select("line_id", "hour", "passengers", (F.col("_met") / F.col("passengers")).alias("pm25_exposure")).orderBy(
+        F.desc("pm25_exposure"), F.asc_nulls_last("line_id"), F.asc("hour")
+    )
+
+
+def monitor_drift(clean: DataFrame, valid: DataFrame) -> DataFrame:
+    """How far each station's monthly mean PM2.5 lies above that of its neighbours in the network.
+
+    Readings are reduced to one mean per station and month before they meet the links. Each neighbour counts
+    the same, however often it reports or is linked; sentinel values are left out.
+    """
+    measured = clean.where(F.col("pm25") != PM25_SENTINEL).withColumn("month", F.trunc(utc_date("ts"), "month"))
+    means = measured.groupBy("station_id", "month").agg(F.avg("pm25").alias("pm25_mean"))
+    links = both_ways(valid).where("station_id <> _to").distinct()
+    others = means.withColumnsRenamed({"station_id": "_to", "pm25_mean": "_mean"})
+    around = links.join(others, "_to").groupBy("station_id", "month").agg(
+        F.count(F.lit(1)).alias("neighbour_count"), F.avg("_mean").alias("neighbour_mean")
+    )
+    return means.join(around, ["station_id", "month"]).withColumn("drift", F.col("pm25_mean") - F.col("neighbour_mean"))
+
+
 def reading_gaps(clean: DataFrame) -> DataFrame:
     """Outages: each unbroken run of UTC hours without a reading between two hours of a station with one.
 

@@ -139,6 +139,12 @@ def line_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.line_hour_profile(features.time_features(clean))
 
 
+def commuter_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger-weighted PM2.5 per transit line and rush hour, the worst first."""
+    clean = cleaning.clean_readings(read_measurements(spark, data_dir))
+    return reports.commuter_exposure(features.add_time_features(clean))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of every monitor: runs of whole hours without a usable reading."""
     return reports.reading_gaps(cleaning.clean_readings(read_measurements(spark, data_dir)))

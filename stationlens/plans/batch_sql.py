@@ -234,3 +234,9 @@ zones as (select distinct station_id, lower(zone) as zone from stations where zo
 select z.zone, count(distinct c.station_id) as station_count, count(*) as reading_count,
        avg(c.pm25) as pm25_mean, max(c.pm25) as pm25_max
 from clean c left join zones z on c.station_id = z.station_id group by z.zone"""
+
+COMMUTER_EXPOSURE_SQL = "with " + FEATURES_CTE + """
+select line_id, hour, cast(sum(passenger_traffic) as bigint) as passengers,
+       sum(pm25 * passenger_traffic) / sum(passenger_traffic) as pm25_exposure
+from feat where is_peak_hour = 1 and passenger_traffic > 0 and pm25 <> -999
+group by line_id, hour order by pm25_exposure desc, line_id nulls last, hour"""

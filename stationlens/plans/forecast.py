@@ -154,3 +154,23 @@ def forecast_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae")
         ))
     return found[0].unionByName(found[1])
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, past: float = 0.8) -> DataFrame:
+    """Monthly errors of both forecasters over the latest examples, learnt from the ``past`` share before them.
+
+    The examples to learn from are built from the readings of that time alone, since the scaling of their
+    features would otherwise know later ones.
+    """
+    clean, small = load_clean(spark, data_dir)
+    work = fresh_work_dir(spark, "backtest")
+    clean = materialize(clean, f"{work}/clean")
+
+    def examples(readings: DataFrame, name: str) -> DataFrame:
+        enriched = materialize(scoring.enrich_readings(readings, broadcast_stats=small), f"{work}/{name}-readings")
+        rows = forecast.ml_features(forecast.supervised_frame(enriched, broadcast_stats=small))
+        return materialize(rows, f"{work}/{name}-examples")
+
+    every = examples(clean, "all")
+    cut = forecast.time_of_share(every, past)
+    return forecast.backtest(examples(clean.where(F.col("ts") <= cut), "past"), every.where(F.col("ts") > cut), MODEL_NAMES)

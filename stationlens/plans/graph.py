@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.operators import graph
+from stationlens.operators import graph, reports
+from stationlens.operators.cleaning import clean_readings
 from stationlens.operators.joins import estimate_distinct, fits_broadcast
 from stationlens.plans.batch import latest_snapshot
-from stationlens.sources.tables import read_edges, read_stations
+from stationlens.sources.tables import read_edges, read_measurements, read_stations
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +67,12 @@ def graph_metrics_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_metrics_all(verts, graph.degree(valid), graph.pagerank(verts, valid))
 
 
+def monitor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean PM2.5 of each station against its linked neighbours, to find monitors out of calibration."""
+    clean = clean_readings(read_measurements(spark, data_dir))
+    return reports.monitor_drift(clean, load_graph(spark, data_dir)[1])
+
+
 def seed_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station with its pollution index at the latest reading time, or zero."""
     verts = graph.vertices(read_stations(spark, data_dir))

@@ -3,7 +3,7 @@
 The iterative results are recursive queries that run a fixed number of synchronous rounds.
 """
 
-from stationlens.plans.batch_sql import ENRICHED_CTE
+from stationlens.plans.batch_sql import CLEAN_CTE, ENRICHED_CTE
 
 GRAPH_CTE = """
 v as (select distinct station_id from stations where station_id is not null),
@@ -105,3 +105,15 @@ SEED_VERTICES_SQL = "with " + ENRICHED_CTE + ", " + GRAPH_CTE + """,
 snap as (select station_id, pollution_index from enriched where ts = (select max(ts) from enriched))
 select v.station_id, coalesce(s.pollution_index, 0e0) as seed
 from v left join snap s on s.station_id = v.station_id"""
+
+MONITOR_DRIFT_SQL = "with " + CLEAN_CTE + "," + GRAPH_CTE + """,
+means as (
+  select station_id, cast(date_trunc('month', ts) as date) as month, avg(pm25) as pm25_mean
+  from clean where pm25 <> -999 group by all
+)
+select m.station_id, m.month, any_value(m.pm25_mean) as pm25_mean, count(*) as neighbour_count,
+       avg(o.pm25_mean) as neighbour_mean, any_value(m.pm25_mean) - avg(o.pm25_mean) as drift
+from means m join means o on m.month = o.month and m.station_id <> o.station_id
+where exists (select 1 from valid where (src_station_id = m.station_id and dst_station_id = o.station_id)
+                                     or (dst_station_id = m.station_id and src_station_id = o.station_id))
+group by m.station_id, m.month"""

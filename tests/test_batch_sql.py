@@ -35,6 +35,7 @@ EXACT = [
 ORDERED = [
     ("line_stats", batch_sql.LINE_STATS_SQL, "pm25_mean"),
     ("hourly_profile", batch_sql.HOURLY_PROFILE_SQL, "pm25_mean_hour"),
+    ("commuter_exposure", batch_sql.COMMUTER_EXPOSURE_SQL, "pm25_exposure"),
     ("top_peaks", batch_sql.TOP_PEAKS_SQL, "pm25_mean_hour"),
     ("anomaly_report", batch_sql.ANOMALY_REPORT_SQL, "z_pm25"),
 ]
@@ -88,6 +89,7 @@ ODD = [
     ("batch_window_scores", batch_sql.BATCH_WINDOW_SCORES_SQL),
     ("reading_gaps", batch_sql.READING_GAPS_SQL),
     ("zone_air_quality", batch_sql.ZONE_AIR_QUALITY_SQL),
+    ("commuter_exposure", batch_sql.COMMUTER_EXPOSURE_SQL),
 ]
 
 

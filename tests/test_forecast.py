@@ -153,3 +153,48 @@ def test_next_reading_forecasts_cover_every_station_with_two_readings(spark, sf_
     assert "few-1" not in found and found["few-2"]["last_predicted"] is None
     assert found["few-3"]["last_predicted"] is not None
     assert all(r["next_predicted"] is not None for r in found.values())
+
+
+def test_hashed_stations_keep_vectors_narrow(spark):
+    """With a fixed width, 500 stations share 16 positions, and each station always has the same one."""
+    rows = spark.range(1000).selectExpr(
+        "concat('s', id % 500) as station_id", "timestamp_seconds(id) as ts", "double(id % 7) as label",
+        *(f"double(id % {i + 2}) as {c}" for i, c in enumerate(forecast.FORECAST_FEATURES)),
+    )
+    model = forecast.fit_forecaster(rows, "rf", station_width=16)
+    found = model.transform(rows).select("station_id", "features", "prediction").collect()
+    n = len(forecast.FORECAST_FEATURES)
+    places = {(r["station_id"], tuple(r["features"].toArray()[n:])) for r in found}
+    assert {r["features"].size for r in found} == {n + 16} and len(places) == 500
+    assert all(sum(p) == 1 for _, p in places) and len(found) == 1000
+
+
+def test_station_index_without_broadcast(spark, monkeypatch):
+    """The salted join numbers the same stations, and gives others the number after the last."""
+    rows = spark.createDataFrame([("a", i) for i in range(40)] + [("b", 1), ("b", 2), ("c", 1)], "station_id string, x int")
+    index = forecast.station_index(rows.where("station_id <> 'c'"))
+    monkeypatch.setattr(forecast, "fits_broadcast", lambda n: False)
+    found = forecast.with_station_index(rows, index).groupBy("station_id", "station_idx").count().collect()
+    assert sorted(map(tuple, found)) == [("a", 0.0, 40), ("b", 1.0, 2), ("c", 2.0, 1)]
+
+
+def test_time_of_share(spark):
+    seconds = [0, 10, 10, 86_400, 86_405, 86_405, 86_405, 200_000, 200_001, 300_000]
+    rows = spark.createDataFrame([(s,) for s in seconds], "s long").selectExpr("timestamp_seconds(s) as ts")
+    for share in (0.05, 0.3, 0.31, 0.5, 0.8, 1.0):
+        want = next(t for t in seconds if sum(s <= t for s in seconds) >= share * len(seconds))
+        assert rows.limit(1).select(F.unix_seconds(forecast.time_of_share(rows, share))).first()[0] == want
+
+
+def test_backtest(spark, sf_small):
+    """Both models are tested on the same later fifth, and the months add up to it."""
+    every = forecast_plans.ml_features(spark, sf_small)
+    times = sorted(r[0] for r in every.select("ts").collect())
+    cut = next(t for i, t in enumerate(times) if sum(x <= t for x in times[i:]) + i >= 0.8 * len(times))
+    later = every.where(F.col("ts") > F.lit(cut)).selectExpr("trunc(ts, 'month') as month", "abs(label - pm25_lag1) as e")
+    want = {r[0]: (r[1], r[2]) for r in later.groupBy("month").agg(F.count("*"), F.avg("e")).collect()}
+    found = forecast_plans.forecast_backtest(spark, sf_small).collect()
+    for name in ("RandomForest", "GBT"):
+        rows = {r["month"]: (r["n"], pytest.approx(r["persistence_mae"])) for r in found if r["model"] == name}
+        assert rows == want
+    assert all(r["rmse"] >= r["mae"] >= 0 for r in found)

@@ -109,6 +109,7 @@ EXACT = [
     ("invalid_edges", graph_sql.INVALID_EDGES_SQL),
     ("graph_degree", graph_sql.GRAPH_DEGREE_SQL),
     ("graph_pagerank_20_rounds", graph_sql.GRAPH_PAGERANK_20_ROUNDS_SQL),
+    ("monitor_drift", graph_sql.MONITOR_DRIFT_SQL),
     ("seed_vertices", graph_sql.SEED_VERTICES_SQL),
     ("graph_diffusion", graph_sql.GRAPH_DIFFUSION_SQL),
     ("graph_diffusion_decay", graph_sql.GRAPH_DIFFUSION_DECAY_SQL),
@@ -120,6 +121,10 @@ def test_matches_sql(spark, sf_mid, compare_with_sql, name, sql):
     compare_with_sql(getattr(graph_plans, name)(spark, sf_mid), sf_mid, sql)
 
 
+def test_drift_of_odd_tables(spark, sf_odd, compare_with_sql):
+    compare_with_sql(graph_plans.monitor_drift(spark, sf_odd), sf_odd, graph_sql.MONITOR_DRIFT_SQL)
+
+
 def test_pagerank_near_fixed_point(spark, sf_mid):
     _, fixed = duck_rows(sf_mid, graph_sql.GRAPH_PAGERANK_FIXED_POINT_SQL)
     want = dict(fixed)
