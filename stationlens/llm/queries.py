@@ -74,7 +74,7 @@ def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compact token files and report what the files hold."""
     docs, work = read_table(spark, data_dir, "documents"), fresh_work_dir(spark, "tokens")
     index = token_files.write_token_files(docs, tokenizer_path(), f"{work}/files", work)
-    return token_files.id_digests(token_files.read_token_files(spark, f"{work}/files", index))
+    return token_files.id_digests(token_files.read_token_files(spark, f"{work}/files", index, id_type=dict(docs.dtypes)["doc_id"]))
 
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ contradicts an earlier one, and the next run starts there. Word-for-word runs al
 A second search treats neighbouring names as one name, and a number with its unit as one word, so that a
 value may be replaced by one of more or fewer words ("Anna" by "Mary Ann", "5 km" by "5km").
 
-Only DataFrame functions are used. Null and empty texts or items match nothing; items of fewer than
-``MIN_ITEM_WORDS`` words are too general and are left out. Repeated items are reported each. Ids must be
-unique and not null.
+Only DataFrame functions are used. Null and empty texts or items match nothing. The templates of items of fewer
+than ``MIN_ITEM_WORDS`` words are too general; such items count where they stand whole and word for word.
+Repeated items are reported each. Ids must be unique and not null.
 """
 
 from __future__ import annotations
@@ -151,6 +151,24 @@ def _leaks(texts: DataFrame, items: DataFrame, work_dir: str, min_run: int) -> D
     return pairs.groupBy("id", "item").agg(F.max(F.greatest("matched", "exact")).alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame, work_dir: str) -> DataFrame:
+    """Leaks of the items that are too short for a template: all their words, one after the other."""
+    words = words_of(without_stops(F.col("t")))
+    short = items.select("item", words.alias("words")).filter(F.size("words").between(1, MIN_ITEM_WORDS - 1))
+    short = materialize(short.select("item", F.size("words").alias("n"), F.xxhash64("words").alias("hash")), f"{work_dir}/items")
+    sizes = [r[0] for r in short.select("n").distinct().collect()]
+
+    def windows(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size("raw") - n + 1), lambda p: F.xxhash64(F.slice("raw", p, n)))
+
+    # without short items no text is read
+    raw = texts.select("id", words.alias("raw")) if sizes else texts.select("id", F.array().cast("array<string>").alias("raw")).limit(0)
+    lists = [F.when(F.size("raw") >= n, windows(n)).otherwise(F.array().cast("array<bigint>")) for n in sizes]
+    hashes = F.array_distinct(F.flatten(F.array(*lists))) if lists else F.array().cast("array<bigint>")
+    hits = raw.select("id", F.explode(hashes).alias("hash")).join(short, "hash")
+    return hits.select("id", "item", F.col("n").alias("matched_words"), F.lit(True).alias("verbatim"))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, work_dir: str, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_run: int = 13
 ) -> DataFrame:
@@ -163,6 +181,6 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("t"))
     plain = _leaks(texts, items, f"{work_dir}/plain", min_run)
     joined = _leaks(*(rows.withColumn("t", joined_values(F.col("t"))) for rows in (texts, items)), f"{work_dir}/joined", min_run)
-    leaks = plain.union(joined.withColumn("verbatim", F.lit(False)))
+    leaks = plain.union(joined.withColumn("verbatim", F.lit(False))).union(_short_leaks(texts, items, f"{work_dir}/short"))
     leaks = leaks.groupBy("id", "item").agg(F.max("matched_words").alias("matched_words"), F.bool_or("verbatim").alias("verbatim"))
     return leaks.withColumnsRenamed({"id": id_col, "item": item_col})

@@ -51,7 +51,7 @@ class TokenPair:
         return cls._loaded[bpe_path, piece_path]
 
     def __init__(self, bpe_path: str, piece_path: str):
-        self.bpe = TextEncoder.of(bpe_path)
+        self.bpe = TextEncoder.of(bpe_path, special_as_text=True)
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         numbers = {letter: byte for byte, letter in enumerate(byte_letters())}
         library = self.bpe.tokenizer

@@ -4,12 +4,14 @@ Byte-level BPE never merges across the start of a run of white space, nor betwee
 digits and punctuation, so a text's ids are the ids of the pieces between such places, each with the
 white space before it. A piece met earlier is looked up.
 A text where other Unicode white space runs into ASCII white space could be split differently, and is
-encoded whole. The strings of special tokens count as ordinary text.
+encoded whole. So is a text that holds the string of a special token, which becomes that token's id unless
+the encoder is told to take it as ordinary text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -53,19 +55,22 @@ def _pieces(block: Block) -> tuple[np.ndarray, np.ndarray]:
 class TextEncoder:
     """Encodes blocks of text with one tokenizer file, remembering up to ``MAX_PIECES`` pieces."""
 
-    _loaded: dict[str, TextEncoder] = {}
+    _loaded: dict[tuple[str, bool], TextEncoder] = {}
 
     @classmethod
-    def of(cls, path: str) -> TextEncoder:
+    def of(cls, path: str, special_as_text: bool = False) -> TextEncoder:
         """The worker's encoder for ``path``, kept between tasks."""
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
+        key = path, special_as_text
+        if key not in cls._loaded:
+            cls._loaded[key] = cls(*key)
+        return cls._loaded[key]
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [] if special_as_text else [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self._forget()
@@ -138,11 +143,13 @@ class TextEncoder:
         return self.places[np.searchsorted(self.keys, keys)][inverse]
 
     def _whole(self, block: Block, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Re-encode the texts where white space beyond ASCII stands before ASCII white space."""
+        """Re-encode the texts with special tokens, or with white space beyond ASCII before ASCII white space."""
         data, rows = block.data, set()
         for at in np.flatnonzero(_WIDE_SPACE_BEFORE[data[:-2]] & _WIDE_SPACE_LAST[data[1:-1]] & IS_SPACE[data[2:]]):
             if data[max(0, at - 1) : at + 2].tobytes().decode("utf-8", "ignore")[-1:].isspace():
                 rows.add(int(np.searchsorted(block.offsets, at, side="right")) - 1)
+        for match in self.special.finditer(data) if self.special else ():
+            rows.add(int(np.searchsorted(block.offsets, match.start(), side="right")) - 1)
         if not rows:
             return flat, offsets
         parts = [flat[offsets[i] : offsets[i + 1]] for i in range(block.rows)]

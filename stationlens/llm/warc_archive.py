@@ -66,7 +66,7 @@ def payload_sources(pages: DataFrame, id_col: str, payload_col: str, min_payload
     digests = pages.select(F.col(id_col).alias("_page"), F.sha2(payload, 256).alias("_digest"), (F.length(payload) >= min_payload).alias("_large"))
     copies = digests.filter("_large").groupBy("_digest").agg(F.min("_page").alias("_first"), F.count("*").alias("_copies")).filter("_copies > 1")
     joined = digests.filter("_large").join(copies, "_digest").filter("_page > _first")
-    return joined.select("_page", "_first")
+    return joined.select("_page", "_first").distinct()
 
 
 def write_archives(

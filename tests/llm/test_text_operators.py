@@ -19,6 +19,7 @@ from stationlens.llm import (
     language_crf,
     quality_divergence,
     quality_model,
+    queries,
     repeated_passages,
     shingle_join,
     surrogates,
@@ -74,10 +75,27 @@ def tokenizer():
 
 def all_ids(tokenizer):
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     return {10 * i: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in enumerate(TEXTS)}
 
 
+def test_token_files_with_special_tokens_and_text_ids(spark, tokenizer, scratch):
+    """The string of a special token gets the id that the tokenizer gives it."""
+    plain = Tokenizer.from_file(tokenizer)
+    texts = {"a": "one <|endoftext|> two", "b": "<|endoftext|><|endoftext|>", "c": "<|endof", "d": "text|>", "e": None}
+    spark.createDataFrame(list(texts.items()), "doc_id string, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.token_archive(spark, scratch).collect()}
+    want = {k: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for k, t in texts.items()}
+    assert {k: (r["n_tokens"], r["ids_crc32"]) for k, r in found.items()} == {k: (len(v), zlib.crc32(v.tobytes())) for k, v in want.items()}
+    assert 50256 in want["a"]
+
+
+def test_repeated_page_rows_get_one_record_each(spark, scratch):
+    rows = [(2, "http://b", "x" * 200)] * 2 + [(1, "http://a", "x" * 200)] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc_archive.read_records(warc_archive.write_archives(pages, f"{scratch}/a", f"{scratch}/w"), f"{scratch}/a")
+    assert sorted((r["page_id"], r["record_type"]) for r in found.collect()) == [("1", "response")] * 2 + [("2", "revisit")] * 2
+
+
 def test_divergence_statistics(docs, scratch):
     rows = {r["doc_id"]: r for r in quality_divergence.filter_by_divergence(docs, f"{scratch}/a").collect()}
     assert len(rows) == len(TEXTS)
@@ -368,6 +386,13 @@ def test_every_text_that_the_patterns_match_is_searched(spark):
     assert replacer.find("order 7536784127813050") == []
 
 
+def test_short_items_are_found_whole_and_word_for_word(spark, scratch):
+    """Items too short for a template count where all their words stand; long texts and repeats are no matter."""
+    texts = ["so name the capital of France.", "name the capital of Spain", "Name the capital", "name the capital of France, name the capital of France", None, "w " * 50_000 + "the capital of France name"]
+    assert leaked(spark, f"{scratch}/a", "name the capital of France?", texts) == {0: True, 3: True}
+    assert leaked(spark, f"{scratch}/b", "?", ["what ?", "what"]) == {0: True}
+
+
 def test_leaks_in_very_long_runs_of_numbers_and_names(spark, scratch):
     item = "On the way home from school little Anna counts 5 km of fence posts and paints them all green."
     numbers, names = ",".join(["12"] * 100_000), "Anna " * 100_000
