@@ -20,6 +20,7 @@ from stationlens.plans import streaming_sql
 from stationlens.sources.tables import read_stream_table
 from stationlens.streaming import job as job_mod
 from stationlens.streaming import late, scoring
+from stationlens.streaming.feed import read_feed
 
 TIME_RE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
 DEFAULTS = {"co2": 420.0, "noise_db": 40.0, "humidity": 50.0, "temp_c": 15.0,
@@ -279,3 +280,13 @@ def test_late_records_appear_with_their_file(spark, scratch):
         job_mod.await_all([late.start_late_feed(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/chk", files_per_batch=1)])
         found = sorted((r["batch_id"], r["ts"].hour, r["watermark"].hour) for r in late.late_records_of(spark, f"{scratch}/out").collect())
         assert found == [(1, 2, 2), (2, 0, 2), (3, 6, 7)][:number]
+
+
+def test_updates_of_the_board_follow_each_file(spark, scratch):
+    """Each file changes its own stations only; an older reading that comes later changes nothing."""
+    files = [[("a", "2024-01-01 05:00:00", 1.0)], [("a", "2024-01-01 02:00:00", 9.0), ("b", "2024-01-01 03:00:00", 2.0)]]
+    _write_files(spark, f"{scratch}/landing", files)
+    board = scoring.latest_board(scoring.parse_feed(read_feed(spark, f"{scratch}/landing")))
+    job_mod.await_all([job_mod.start_update_query(board, f"{scratch}/out", f"{scratch}/chk", partitions=1)])
+    found = [sorted((r["station_id"], r["ts"].hour, r["pm25"]) for r in spark.read.parquet(f"{scratch}/out/change={n}").collect()) for n in (0, 1)]
+    assert found == [[("a", 5, 1.0)], [("a", 5, 1.0), ("b", 3, 2.0)]]
