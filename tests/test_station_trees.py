@@ -45,6 +45,34 @@ def test_forecasters_make_no_vector_as_wide_as_the_network(spark):
     assert "features" not in found.columns and found.where("prediction between 0 and 6").count() == 3000
 
 
+def _examples(spark, rows: int):
+    return spark.range(rows).selectExpr(
+        "concat('s', id % 40) as station_id", "timestamp_seconds(id) as ts", "double(id % 7) as label",
+        *(f"double(id % {i + 2}) as {c}" for i, c in enumerate(forecast.FORECAST_FEATURES)),
+    )
+
+
+def test_a_tree_takes_one_job_for_each_level(spark):
+    rows = _examples(spark, 2000).selectExpr("*", "double(substr(station_id, 2)) as station_idx")
+    how = station_trees.Growth(3, 64, 1, lambda rng, n: rng.random(n) < 0.7, 1)
+    with station_trees.examples(rows, forecast.FORECAST_FEATURES, 40, 64) as given:
+        spark.sparkContext.setJobGroup("one-tree", "")
+        try:
+            tree, = station_trees.grow(given.blocks, 1, given.sizes, 40, how)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (tree.feature[:3] != station_trees.LEAF).all()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-tree")) == 3
+
+
+def test_forecasters_fitted_together_share_their_rows(spark, monkeypatch):
+    made, to_blocks = [], station_trees.to_blocks
+    monkeypatch.setattr(station_trees, "to_blocks", lambda *args: made.append(1) or to_blocks(*args))
+    rows = _examples(spark, 300)
+    fitted = forecast.fit_forecasters(rows, ["rf", "gbt"])
+    assert len(made) == 1 and len(fitted["rf"].model.trees) == 15 and len(fitted["gbt"].model.trees) == 40
+
+
 def test_copies_are_ranked_after_the_shuffle_only(spark):
     rows = spark.range(10).selectExpr("id as ingest_seq", "'a' as station_id", "timestamp_seconds(id % 3) as ts")
     kept = dedupe_readings(rows)
