@@ -5,8 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from stationlens.operators import forecast, station_trees
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from stationlens.operators import cleaning, forecast, station_trees
 from stationlens.operators.cleaning import dedupe_readings
+from stationlens.schemas import CLEAN_COLUMNS
+from stationlens.session import fresh_work_dir, materialize_in_buckets
 
 
 def _grown(x: np.ndarray, y: np.ndarray, depth: int, least: int) -> np.ndarray:
@@ -79,3 +84,27 @@ def test_copies_are_ranked_after_the_shuffle_only(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]
     assert sorted(r["ingest_seq"] for r in kept.collect()) == [0, 1, 2]
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id as ingest_seq", "concat('s', id % 2) as station_id", "timestamp_seconds(id % 300) as ts")
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 50)
+    kept = dedupe_readings(rows, parts=cleaning.parts_for(rows))
+    assert kept.rdd.getNumPartitions() == 20
+    assert sorted(r["ingest_seq"] for r in kept.collect()) == list(range(300))
+
+
+def test_neighbours_are_found_where_copies_were_removed(spark):
+    # every reading twice, the second copy with another value
+    raw = spark.range(1200).selectExpr(
+        "id as ingest_seq", "concat('s', id % 600 % 3) as station_id", "timestamp_seconds(id % 600) as ts", "double(id) as pm25",
+        *(f"1 as {c}" for c in CLEAN_COLUMNS if c not in ("ingest_seq", "station_id", "ts", "pm25")),
+    )
+    sliced = forecast.with_time_slices(raw, rows_per_bucket=50)
+    clean = cleaning.clean_readings(sliced, parse_time=False, slice_by=[forecast.TIME_SLICE], parts=3)
+    clean = materialize_in_buckets(clean, f"{fresh_work_dir(spark, 'test')}/rows", ["station_id", forecast.TIME_SLICE], 3)
+    in_slice = Window.partitionBy("station_id", forecast.TIME_SLICE).orderBy("ts")
+    plan = clean.withColumn("before", F.lag("pm25").over(in_slice))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Exchange" not in plan
+    found = forecast.neighbour_values(clean, {"pm25": ("before", "after")}).select("pm25", "before", "after").collect()
+    assert sorted(map(tuple, found)) == [(i, i - 3 if i > 2 else None, i + 3 if i < 597 else None) for i in range(600)]
