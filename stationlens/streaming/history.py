@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlens.functions import utc_date
-from stationlens.operators.cleaning import DEDUPE_KEYS, dedupe_readings, drop_incomplete, fill_defaults
+from stationlens.operators.cleaning import DEDUPE_KEYS, dedupe_readings, drop_incomplete, fill_defaults, parts_for
 from stationlens.schemas import CLEAN_COLUMNS, MEASUREMENT_FIELDS
 from stationlens.sources.csv_folders import read_measurement_files
 from stationlens.streaming.ledger import Ledger
@@ -72,7 +72,7 @@ class ReadingHistory:
     def merge(self, readings: DataFrame, order_by: Sequence[str]) -> None:
         """Add the first reading, in the order of ``order_by``, of every pair that the history lacks."""
         keyed = readings.where(F.col("ts").isNotNull() & F.col("station_id").isNotNull())
-        first = dedupe_readings(keyed, DEDUPE_KEYS, order_by).withColumn("month", F.trunc(utc_date("ts"), "month")).persist()
+        first = dedupe_readings(keyed, DEDUPE_KEYS, order_by, parts=parts_for(readings)).withColumn("month", F.trunc(utc_date("ts"), "month")).persist()
         try:
             parts = self.parts()
             months = [r[0] for r in first.select("month").distinct().collect()]
