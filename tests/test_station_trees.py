@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark import RDD
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stationlens.operators import cleaning, forecast, station_trees
+from stationlens.operators import cleaning, forecast, scoring, station_trees
 from stationlens.operators.cleaning import dedupe_readings
-from stationlens.schemas import CLEAN_COLUMNS
+from stationlens.plans import batch_job
+from stationlens.schemas import CLEAN_COLUMNS, TABLE_SCHEMAS
 from stationlens.session import fresh_work_dir, materialize_in_buckets
 
 
@@ -108,3 +110,16 @@ def test_neighbours_are_found_where_copies_were_removed(spark):
     assert "Window" in plan and "Exchange" not in plan
     found = forecast.neighbour_values(clean, {"pm25": ("before", "after")}).select("pm25", "before", "after").collect()
     assert sorted(map(tuple, found)) == [(i, i - 3 if i > 2 else None, i + 3 if i < 597 else None) for i in range(600)]
+
+
+def test_few_sums_meet_without_a_shuffle(spark, monkeypatch):
+    rows = _examples(spark, 2000).selectExpr("*", "double(substr(station_id, 2)) as station_idx")
+    how = station_trees.Growth(2, 64, 1, lambda rng, n: rng.random(n) < 0.7, 1)
+    shuffled, group = [], RDD.groupByKey
+    monkeypatch.setattr(RDD, "groupByKey", lambda *args: shuffled.append(1) or group(*args))
+    with station_trees.examples(rows, forecast.FORECAST_FEATURES, 40, 64) as given:
+        near, = station_trees.grow(given.blocks, 1, given.sizes, 40, how)
+        assert not shuffled
+        monkeypatch.setattr(station_trees, "MOST_AT_DRIVER", 0)
+        far, = station_trees.grow(given.blocks, 1, given.sizes, 40, how)
+    assert len(shuffled) == 2 and all(np.array_equal(a, b) for a, b in zip(near, far))
