@@ -123,3 +123,35 @@ def test_few_sums_meet_without_a_shuffle(spark, monkeypatch):
         monkeypatch.setattr(station_trees, "MOST_AT_DRIVER", 0)
         far, = station_trees.grow(given.blocks, 1, given.sizes, 40, how)
     assert len(shuffled) == 2 and all(np.array_equal(a, b) for a, b in zip(near, far))
+
+
+class _Enough(Exception):
+    """Ends a job once the test has seen what it needs."""
+
+
+def test_latest_readings_are_left_out_without_moving_the_examples(spark, monkeypatch):
+    rows = spark.range(60).selectExpr(
+        "concat('s', id % 3) as station_id", "timestamp_seconds(id) as ts",
+        *(f"double(id) as {c}" for c in forecast.SUPERVISED_COLUMNS[2:13]),
+    )
+    plans, materialize = [], forecast.materialize
+
+    def stored(frame, path):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame, path)
+
+    def fit(train, kind):
+        assert train.count() == 60 - 3 * 3  # neither a station's first two and last readings nor the one left out
+        raise _Enough
+
+    monkeypatch.setattr(forecast, "materialize", stored)
+    monkeypatch.setattr(forecast, "fit_forecaster", fit)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        with pytest.raises(_Enough):
+            forecast.forecast_next(rows, broadcast_stats=True)
+    finally:
+        spark.conf.set(threshold, old)
+    assert "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
