@@ -155,3 +155,21 @@ def test_latest_readings_are_left_out_without_moving_the_examples(spark, monkeyp
     finally:
         spark.conf.set(threshold, old)
     assert "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
+
+
+def test_batch_job_scores_stored_clean_readings(spark, scratch, monkeypatch):
+    values = {"timestamp": "'2025-01-01 00:00:00'", "station_id": "concat('s', id)"}
+    fields = TABLE_SCHEMAS["measurements"].fields
+    rows = spark.range(3).selectExpr(*(f"cast({values.get(f.name, 'id')} as {f.dataType.simpleString()}) as {f.name}" for f in fields))
+    rows.write.parquet(f"{scratch}/measurements.parquet")
+    plans = []
+
+    def enrich(clean, **_):
+        plans.append(clean._jdf.queryExecution().executedPlan().toString())
+        assert clean.count() == 3
+        raise _Enough
+
+    monkeypatch.setattr(scoring, "enrich_readings", enrich)
+    with pytest.raises(_Enough):
+        batch_job.run_batch_job(spark, scratch, f"{scratch}/reports")
+    assert "Window" not in plans[0] and "Exchange" not in plans[0]
